@@ -75,7 +75,7 @@ def key_cardinality(df: DataFrame, table_name: str, keys: Sequence[str]) -> Data
 def distinct_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Distinct non-null raw values per column (every column gets a row)."""
     cols = list(cols or df.columns)
-    per_value = _unpivot(df, cols).groupBy("column_name", "value").agg()
+    per_value = _unpivot(df, cols).distinct()
     counted = per_value.groupBy("column_name").agg(F.count("value").cast("bigint").alias("distinct_values"))
     names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
     return names.join(counted, "column_name", "left").select(
@@ -236,7 +236,7 @@ def price_ambiguity_histogram(products: DataFrame) -> DataFrame:
     rows = products.select(code.alias("_code"), "ingestion_date",
                            trim_spaces("UnitPrice").alias("_price"),
                            F.explode(stages).alias("stage")).filter(F.col("_code").isNotNull())
-    per_value = rows.groupBy("stage", "_code", "ingestion_date", "_price").agg()
+    per_value = rows.select("stage", "_code", "ingestion_date", "_price").distinct()
     per_pair = per_value.groupBy("stage", "_code", "ingestion_date").agg(
         F.count("_price").alias("prices"))
     return per_pair.groupBy("stage", F.col("prices").cast("bigint").alias("prices")).agg(
@@ -283,7 +283,7 @@ def ambiguous_keys(df: DataFrame, key: str, snapshot: str, value: str) -> DataFr
     """Distinct non-null keys with two or more distinct non-null values in
     some one snapshot."""
     per = (df.filter(F.col(key).isNotNull() & F.col(value).isNotNull())
-           .groupBy(key, snapshot, value).agg()
+           .select(key, snapshot, value).distinct()
            .groupBy(key, snapshot).agg(F.count(F.lit(1)).alias("_v")))
     return per.filter(F.col("_v") >= 2).select(key).distinct()
 

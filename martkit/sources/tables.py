@@ -26,20 +26,25 @@ from martkit.session import new_build_id
 COMMITS = "_commits"
 
 
-def write_partitions(df: DataFrame, path: str, by: Sequence[str]) -> None:
-    """Replace exactly the partitions present in ``df``; keep the others.
+def _cluster(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Hash-cluster rows by the partition columns so each table partition is
+    written by one task (one file per partition and task).  The shuffle width
+    is pinned to ``spark.sql.shuffle.partitions`` so adaptive coalescing does
+    not funnel thousands of small table partitions through a few writers."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *[F.col(c) for c in by])
 
-    Rows are clustered by the partition columns first so each partition is
-    written by few tasks (few files), whatever the input layout.
-    """
-    (df.repartition(*[F.col(c) for c in by])
+
+def write_partitions(df: DataFrame, path: str, by: Sequence[str]) -> None:
+    """Replace exactly the partitions present in ``df``; keep the others."""
+    (_cluster(df, by)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*by).parquet(path))
 
 
 def rewrite_partitioned(df: DataFrame, path: str, by: Sequence[str]) -> None:
     """Replace the whole partitioned table (partitions absent from ``df`` go)."""
-    (df.repartition(*[F.col(c) for c in by])
+    (_cluster(df, by)
      .write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy(*by).parquet(path))
 
