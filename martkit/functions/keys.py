@@ -23,9 +23,9 @@ def _encode(c: Column) -> Column:
 
 
 def key_text(c: Column, kind: str = "string") -> Column:
-    """Canonical text of a key part; timestamps render to the second."""
+    """Canonical text of a key part; a timestamp is its epoch second."""
     if kind == "timestamp":
-        return F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+        return F.unix_timestamp(c).cast("string")
     if kind == "date":
         return F.date_format(c, "yyyy-MM-dd")
     return c.cast("string")

@@ -92,18 +92,37 @@ def type_orders(bronze: DataFrame) -> DataFrame:
     )
 
 
+_LOW32 = 4294967296
+_INT_OFFSET = 2147483648
+
+
+def batch_order(date_col: str = "ingestion_date", hour_col: str = "ingestion_hour"):
+    """Order-preserving 64-bit code of a (date, int) batch stamp: days since
+    the epoch in the high 32 bits, the offset hour in the low 32 bits."""
+    return (F.unix_date(F.col(date_col)).cast("long") * F.lit(_LOW32)
+            + (F.col(hour_col).cast("long") + F.lit(_INT_OFFSET)))
+
+
+def batch_from_order(code, date_col: str = "ingestion_date", hour_col: str = "ingestion_hour"):
+    """Inverse of ``batch_order``: the (date, hour) columns."""
+    return [F.date_from_unix_date(F.shiftright(code, 32).cast("int")).alias(date_col),
+            ((code.bitwiseAND(F.lit(_LOW32 - 1))) - F.lit(_INT_OFFSET)).cast("int").alias(hour_col)]
+
+
 def dedup_earliest(df: DataFrame, cols: Iterable[str] = ORDER_LINE_FIELDS,
                    batch: Iterable[str] = BATCH) -> DataFrame:
     """One row per distinct ``cols`` (nulls equal), carrying the earliest batch.
 
-    Planned as a hash aggregate with map-side partial aggregation, so repeated
-    lines collapse before the shuffle and a hot line costs no single task more
-    than its share.
+    The batch stamp is folded into one order-preserving long, so this plans
+    as a hash aggregate with map-side partial aggregation: repeated lines
+    collapse before the shuffle, and a hot line costs no task more than its
+    share.
     """
-    cols, batch = list(cols), list(batch)
-    first = F.min(F.struct(*[F.col(b) for b in batch])).alias("_first")
+    cols = list(cols)
+    date_col, hour_col = list(batch)
+    first = F.min(batch_order(date_col, hour_col)).alias("_first")
     return (df.groupBy(*cols).agg(first)
-            .select(*cols, *[F.col(f"_first.{b}").alias(b) for b in batch]))
+            .select(*cols, *batch_from_order(F.col("_first"), date_col, hour_col)))
 
 
 def clean_orders(bronze: DataFrame) -> DataFrame:

@@ -92,7 +92,11 @@ class RetailMart:
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return star.build_dim_date(self.silver_orders)
+        # De-duplication keeps one copy of every typed line, so the distinct
+        # invoice dates of the typed lines are those of silver; reading them
+        # before the de-duplication shuffle makes this a scan plus a tiny
+        # distinct.
+        return star.build_dim_date(conform.type_orders(self.bronze_orders))
 
     @cached_property
     def fact_orders(self) -> DataFrame:

@@ -99,7 +99,8 @@ fact_orders AS (
          || CASE WHEN o.Quantity IS NULL THEN 'N'
                  ELSE 'V' || length(CAST(o.Quantity AS VARCHAR)) || ':' || CAST(o.Quantity AS VARCHAR) END
          || CASE WHEN o.InvoiceDate IS NULL THEN 'N'
-                 ELSE 'V19:' || strftime(o.InvoiceDate, '%Y-%m-%d %H:%M:%S') END
+                 ELSE 'V' || length(CAST(CAST(epoch(o.InvoiceDate) AS BIGINT) AS VARCHAR)) || ':'
+                      || CAST(CAST(epoch(o.InvoiceDate) AS BIGINT) AS VARCHAR) END
          || CASE WHEN o.CustomerID IS NULL THEN 'N' ELSE 'V' || length(o.CustomerID) || ':' || o.CustomerID END
          ), 1, 15)) AS BIGINT) AS order_key,
          o.InvoiceNo AS invoice_no,

@@ -38,10 +38,23 @@ BATCH_COLUMNS = {
 }
 
 
-def read_feed(spark: SparkSession, feed_dir: str, name: str) -> DataFrame:
-    """A landed feed (``<feed_dir>/<name>.parquet``) with its declared schema."""
+def read_feed(spark: SparkSession, feed_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """A landed feed (``<feed_dir>/<name>.parquet``) with its declared schema.
+
+    Parsing raw text is the costly part of every job, and it runs in the scan
+    tasks.  A feed stored as a few large row groups yields fewer scan tasks
+    than the session has cores; with ``spread`` such a feed is redistributed
+    round-robin once so the parsing uses every core.  A large feed already
+    has enough splits and is left as it is (the check reads only file
+    metadata).
+    """
     schema = FEED_SCHEMAS[name]
-    return spark.read.schema(schema).parquet(f"{feed_dir.rstrip('/')}/{name}.parquet")
+    df = spark.read.schema(schema).parquet(f"{feed_dir.rstrip('/')}/{name}.parquet")
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def read_raw_csv(spark: SparkSession, path: str, columns: Iterable[str] | None = None,
