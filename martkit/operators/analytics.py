@@ -164,3 +164,24 @@ def customer_country_changes(dim_customer: DataFrame) -> DataFrame:
         "customer_id", F.col("versions").cast("bigint"),
         F.col("_first.country").alias("first_country"),
         F.col("_cur.country").alias("current_country"), "changed_on")
+
+
+def in_previous_month(col: str | Column, as_of=None) -> Column:
+    """Half-open test: first day of last month <= col < first day of this month."""
+    c = F.col(col) if isinstance(col, str) else col
+    this_month = _month_start(as_of)
+    return (c >= F.add_months(this_month, -1)) & (c < this_month)
+
+
+def sort_rows(df: DataFrame, by: list[Column]) -> DataFrame:
+    """Total order on one or more columns (a range-partitioned sort)."""
+    return df.orderBy(*by)
+
+
+def summarize(df: DataFrame, by: list[str], sums: list[str] = (), means: list[str] = (),
+              distincts: list[str] = ()) -> DataFrame:
+    """Grouped exact sums (money-safe), means and exact distinct counts."""
+    aggs = ([exact_sum(c).alias(f"sum_{c}") for c in sums]
+            + [F.avg(c).alias(f"avg_{c}") for c in means]
+            + [F.count_distinct(c).alias(f"distinct_{c}") for c in distincts])
+    return df.groupBy(*by).agg(*aggs)

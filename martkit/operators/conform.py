@@ -132,3 +132,17 @@ def clean_orders(bronze: DataFrame) -> DataFrame:
 
 
 SILVER_ORDER_COLUMNS = (*ORDER_LINE_FIELDS, *BATCH, "is_cancellation")
+
+
+def drop_null_keys(df: DataFrame, keys: Iterable[str]) -> DataFrame:
+    """Rows whose business keys are all present (blank keys stay)."""
+    cond = None
+    for k in keys:
+        c = F.col(k).isNotNull()
+        cond = c if cond is None else (cond & c)
+    return df.filter(cond) if cond is not None else df
+
+
+def distinct_values(df: DataFrame, cols: Iterable[str]) -> DataFrame:
+    """Distinct projection (partial-aggregated before the shuffle)."""
+    return df.select(*cols).distinct()

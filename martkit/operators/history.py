@@ -172,3 +172,41 @@ def version_deltas(dim: DataFrame, key: str, measure: str, order: str = "valid_f
     w = Window.partitionBy(key).orderBy(order)
     return (dim.withColumn(f"previous_{measure}", F.lag(measure).over(w))
             .withColumn(f"prev_{order}", F.lag(order).over(w)))
+
+
+# Step-by-step building blocks.  ``scd2`` fuses them into one window pass;
+# these are the same rules as separate operators for custom histories.
+
+def flag_changes(df: DataFrame, keys: Sequence[str], order: str, attrs: Sequence[str],
+                 out: str = "is_change") -> DataFrame:
+    """True on a key's first row and where the tracked state differs,
+    null-safely, from the row before (one row per key and ``order``)."""
+    w = Window.partitionBy(*keys).orderBy(order)
+    state = F.struct(*_cols(attrs))
+    prev = F.lag(state).over(w)
+    return df.withColumn(out, prev.isNull() | ~prev.eqNullSafe(state))
+
+
+def number_versions(df: DataFrame, keys: Sequence[str], order: str, flag: str = "is_change",
+                    out: str = "version") -> DataFrame:
+    """Running count of changes per key: A, B, A gives versions 1, 2, 3."""
+    w = (Window.partitionBy(*keys).orderBy(order)
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return df.withColumn(out, F.sum(F.col(flag).cast("int")).over(w))
+
+
+def collapse_versions(df: DataFrame, keys: Sequence[str], version: str, order: str,
+                      attrs: Sequence[str]) -> DataFrame:
+    """One row per (key, version) with the state of its first row and
+    ``valid_from`` = its first ``order`` value."""
+    first = F.min_by(F.struct(*_cols(attrs)), F.col(order)).alias("_s")
+    return (df.groupBy(*keys, version).agg(first, F.min(order).alias("valid_from"))
+            .select(*keys, version, *[F.col(f"_s.{a}").alias(a) for a in attrs], "valid_from"))
+
+
+def close_validity(df: DataFrame, keys: Sequence[str], start: str = "valid_from") -> DataFrame:
+    """``valid_to`` = the day before the next version starts (null for the
+    last), and ``is_current`` when open."""
+    w = Window.partitionBy(*keys).orderBy(start)
+    return (df.withColumn("valid_to", F.date_sub(F.lead(start).over(w), 1))
+            .withColumn("is_current", F.col("valid_to").isNull()))

@@ -155,3 +155,25 @@ def build_fact_orders_point_in_time(silver_orders: DataFrame, dim_product: DataF
         "product_key", date_key(F.col("_d")).alias("date_key"), "quantity", "unit_price",
         line_revenue().alias("revenue"), "is_cancellation",
     )
+
+
+def lookup_optional(fact: DataFrame, fact_key: str, dim: DataFrame, dim_key: str,
+                    cols: dict[str, str]) -> DataFrame:
+    """Left lookup: rows without a match keep nulls in ``cols``.  Null keys
+    are salted so they do not gather in one task."""
+    salt = [F.col(c) for c in fact.columns]
+    probe = fact.withColumn("_ok", spread_nulls(F.col(fact_key), salt))
+    d = dim.filter(F.col(dim_key).isNotNull()).select(
+        escape_key(F.col(dim_key).cast("string")).alias("_ok"),
+        *[F.col(c).alias(o) for c, o in cols.items()])
+    return probe.join(d, "_ok", "left").drop("_ok")
+
+
+def join_dimension(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
+    """Attach dimension attributes by surrogate key (inner join)."""
+    return fact.join(dim, key, "inner")
+
+
+def rows_for_keys(df: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
+    """Rows of ``df`` whose key is in ``keys`` (a semi join: never duplicates)."""
+    return df.join(keys.select(*on).distinct(), on, "left_semi")

@@ -238,23 +238,23 @@ def quarantine_products_job(wh: Warehouse) -> DataFrame:
 # --- gold -------------------------------------------------------------------
 
 def build_dims_and_fact(wh: Warehouse) -> dict:
-    """Publish the dimensions, then the fact built from the published ones."""
+    """Publish the dimensions, then the fact built from the published ones.
+
+    Silver orders are listed once for the whole step (a partitioned table's
+    listing is the costly part of opening it)."""
+    silver_orders, seen = _count(wh.silver_orders(), "silver_orders_read")
     counts = {
         "dim_customer": wh.publish(retail.build_dim_customer(wh.silver_customers()), "dim_customer"),
         "dim_product": wh.publish(retail.build_dim_product(wh.silver_products()), "dim_product"),
-        "dim_date": wh.publish(star.build_dim_date(wh.silver_orders()), "dim_date"),
+        "dim_date": wh.publish(star.build_dim_date(silver_orders), "dim_date"),
     }
-    fact = star.build_fact_orders(wh.silver_orders(), wh.gold("dim_product"), wh.gold("dim_customer"))
+    fact = star.build_fact_orders(silver_orders, wh.gold("dim_product"), wh.gold("dim_customer"))
     counts["fact_orders"] = wh.publish(fact, "fact_orders")
-    log.info("fact_orders: dropped %d lines without a current product",
-             _silver_count(wh) - counts["fact_orders"])
+    log.info("fact_orders: %d silver lines, %d dropped without a current product",
+             seen.get.get("rows", 0), seen.get.get("rows", 0) - counts["fact_orders"])
     return counts
 
 
-def _silver_count(wh: Warehouse) -> int:
-    return wh.silver_orders().count()
-
-
 def run_mart(spark: SparkSession, feed_dir: str, warehouse: Warehouse) -> DataFrame:
     """Land, clean and build the whole mart; returns rows per table.
 
