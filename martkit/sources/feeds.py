@@ -38,18 +38,27 @@ BATCH_COLUMNS = {
 }
 
 
-def read_feed(spark: SparkSession, feed_dir: str, name: str, spread: bool = True) -> DataFrame:
+# Feeds whose raw-text parsing dominates a job's cost (regular expressions
+# and timestamp parsing on every line); snapshot feeds are cheap to parse.
+SPREAD_FEEDS = ("order_lines",)
+
+
+def read_feed(spark: SparkSession, feed_dir: str, name: str,
+              spread: bool | None = None) -> DataFrame:
     """A landed feed (``<feed_dir>/<name>.parquet``) with its declared schema.
 
     Parsing raw text is the costly part of every job, and it runs in the scan
     tasks.  A feed stored as a few large row groups yields fewer scan tasks
-    than the session has cores; with ``spread`` such a feed is redistributed
-    round-robin once so the parsing uses every core.  A large feed already
+    than the session has cores; with ``spread`` (default: the order feed)
+    such a feed is redistributed round-robin once so the parsing uses every
+    core.  A large feed already
     has enough splits and is left as it is (the check reads only file
     metadata).
     """
     schema = FEED_SCHEMAS[name]
     df = spark.read.schema(schema).parquet(f"{feed_dir.rstrip('/')}/{name}.parquet")
+    if spread is None:
+        spread = name in SPREAD_FEEDS
     if spread:
         cores = spark.sparkContext.defaultParallelism
         if df.rdd.getNumPartitions() < cores:
