@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, TimestampType
 
 
 def _encode(c: Column) -> Column:
@@ -39,5 +38,3 @@ def surrogate_key(*parts: Column | str, kinds: tuple[str, ...] | None = None) ->
     digest = F.md5(F.concat(*encoded))
     return F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint")
 
-
-__all__ = ["surrogate_key", "key_text", "DateType", "TimestampType"]
