@@ -146,3 +146,30 @@ def drop_null_keys(df: DataFrame, keys: Iterable[str]) -> DataFrame:
 def distinct_values(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     """Distinct projection (partial-aggregated before the shuffle)."""
     return df.select(*cols).distinct()
+
+
+# Broadcasting a batch's invoice numbers is safe up to this many keys
+# (a hashed relation of a few tens of MB).
+MAX_BROADCAST_INVOICES = 2_000_000
+
+
+def unseen_lines(cleaned: DataFrame, seen: DataFrame,
+                 max_broadcast_keys: int = MAX_BROADCAST_INVOICES) -> DataFrame:
+    """Rows of ``cleaned`` whose five line columns match no row of ``seen``
+    (null-safe).
+
+    A new batch is small next to the history it is checked against.  The
+    batch's distinct invoice numbers are counted first (an action on the
+    batch alone).  Within the bound they are broadcast, so the history is cut
+    down to those invoices by a map-side semi join: it is scanned but never
+    shuffled.  Beyond the bound the plain shuffled anti join is used.
+    Callers should persist ``cleaned``, which is read twice.
+    """
+    fields = list(ORDER_LINE_FIELDS)
+    invoices = cleaned.select(F.col("InvoiceNo").alias("_inv")).distinct()
+    if invoices.count() <= max_broadcast_keys:
+        seen = seen.join(F.broadcast(invoices), seen["InvoiceNo"].eqNullSafe(F.col("_inv")),
+                         "left_semi")
+    history = seen.select(*fields)
+    cond = [cleaned[c].eqNullSafe(history[c]) for c in fields]
+    return cleaned.join(history, cond, "left_anti")

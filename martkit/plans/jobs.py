@@ -184,17 +184,14 @@ def clean_orders_job(wh: Warehouse) -> dict:
     return {"rows_read": r, "repeats_removed": r - w, "rows_written": w}
 
 
-def incremental_order_rows(bronze_batch: DataFrame, silver: DataFrame, batch_date,
+def incremental_order_rows(cleaned_batch: DataFrame, silver: DataFrame, batch_date,
                            batch_hour: int) -> DataFrame:
     """Cleaned lines of one batch minus lines already in silver from
     earlier batches (null-safe on the five line columns)."""
-    fields = list(conform.ORDER_LINE_FIELDS)
-    cleaned = conform.clean_orders(bronze_batch)
     d = F.lit(batch_date).cast("date")
     earlier = silver.filter((F.col("ingestion_date") < d) | (
         (F.col("ingestion_date") == d) & (F.col("ingestion_hour") < F.lit(int(batch_hour)))))
-    cond = [cleaned[c].eqNullSafe(earlier[c]) for c in fields]
-    return cleaned.join(earlier.select(*fields), cond, "left_anti")
+    return conform.unseen_lines(cleaned_batch, earlier)
 
 
 def clean_orders_incremental_job(wh: Warehouse, batch_date, batch_hour: int) -> DataFrame:
@@ -206,8 +203,12 @@ def clean_orders_incremental_job(wh: Warehouse, batch_date, batch_hour: int) ->
         silver = wh.silver_orders()
     except Exception:
         silver = wh.spark.createDataFrame([], conform_silver_schema())
-    rows = incremental_order_rows(batch, silver, batch_date, batch_hour)
-    write_partitions(rows, wh.path("silver_orders"), SILVER_ORDER_PARTITIONS)
+    cleaned = conform.clean_orders(batch).persist()
+    try:
+        rows = incremental_order_rows(cleaned, silver, batch_date, batch_hour)
+        write_partitions(rows, wh.path("silver_orders"), SILVER_ORDER_PARTITIONS)
+    finally:
+        cleaned.unpersist()
     d = F.lit(batch_date).cast("date")
     return wh.silver_orders().filter((F.col("ingestion_date") == d)
                                      & (F.col("ingestion_hour") == int(batch_hour)))

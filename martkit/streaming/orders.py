@@ -12,7 +12,10 @@ days are handled by a scheduled run of the same job.
   (the earliest batch within the micro-batch) and drops lines already in
   silver, however late the copy arrives.  The silver table itself is the
   memory of seen lines, so a micro-batch replayed after a failure writes
-  nothing twice.
+  nothing twice.  Silver is cut down to the micro-batch's invoices by a
+  broadcast semi join before the comparison (see
+  ``martkit.operators.conform.unseen_lines``), so a trigger scans the
+  history but shuffles only the matching part of it.
 """
 
 from __future__ import annotations
@@ -58,16 +61,14 @@ def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
         return empty
 
 
-def new_silver_lines(batch: DataFrame, silver: DataFrame) -> DataFrame:
+def new_silver_lines(cleaned: DataFrame, silver: DataFrame) -> DataFrame:
     """Cleaned lines of a micro-batch that are not yet in silver.
 
-    Copies inside the micro-batch keep the earliest batch stamp; the
-    anti-join on the five line columns is null-safe."""
-    cleaned = conform.clean_orders(batch)
-    fields = list(conform.ORDER_LINE_FIELDS)
-    seen = silver.select(*fields)
-    cond = [cleaned[c].eqNullSafe(seen[c]) for c in fields]
-    return cleaned.join(seen, cond, "left_anti")
+    ``cleaned`` is the micro-batch after ``conform.clean_orders`` (copies
+    inside it keep the earliest batch stamp); the comparison with silver is
+    null-safe on the five line columns and only shuffles the silver rows of
+    the micro-batch's invoices."""
+    return conform.unseen_lines(cleaned, silver)
 
 
 def stream_clean_orders(spark: SparkSession, landing_dir: str, silver_path: str,
@@ -75,8 +76,12 @@ def stream_clean_orders(spark: SparkSession, landing_dir: str, silver_path: str,
     """Clean all order files that have arrived into silver, then stop."""
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        rows = new_silver_lines(batch, read_silver(batch.sparkSession, silver_path))
-        rows.write.mode("append").partitionBy(*PARTITIONS).parquet(silver_path)
+        cleaned = conform.clean_orders(batch).persist()
+        try:
+            rows = new_silver_lines(cleaned, read_silver(batch.sparkSession, silver_path))
+            rows.write.mode("append").partitionBy(*PARTITIONS).parquet(silver_path)
+        finally:
+            cleaned.unpersist()
 
     query = (_order_stream(spark, landing_dir, max_files_per_trigger)
              .writeStream.foreachBatch(write_batch)

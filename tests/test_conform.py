@@ -63,3 +63,15 @@ def test_customers_keep_every_row(spark):
     out = conform.clean_customers(bronze)
     assert sorted(rows(out.select("CustomerID", "Country")), key=str) == sorted(
         [(None, "France"), ("", "France"), ("7", "X"), ("7", "X"), ("7", "Y")], key=str)
+
+
+def test_unseen_lines_both_paths_are_null_safe(spark):
+    cols = "InvoiceNo string, StockCode string, Quantity int, InvoiceDate timestamp, CustomerID string"
+    batch = spark.createDataFrame([("1", "A", 1, None, None), (None, "B", 2, None, "7"),
+                                   ("2", "C", None, None, None), (None, "D", 1, None, None)], cols)
+    seen = spark.createDataFrame([("1", "A", 1, None, None), (None, "B", 2, None, "7"),
+                                  ("9", "C", None, None, None)], cols)
+    for bound in (conform.MAX_BROADCAST_INVOICES, 0):
+        out = conform.unseen_lines(batch, seen, max_broadcast_keys=bound)
+        assert sorted(rows(out.select("InvoiceNo", "StockCode")), key=str) == sorted(
+            [("2", "C"), (None, "D")], key=str)
