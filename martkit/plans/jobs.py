@@ -416,7 +416,20 @@ def _merge_latest(spark: SparkSession, feed_dir: str, feed: str, label: str, bui
     wh.publish(build(silver.filter(F.col("ingestion_date") < F.lit(latest))), dim_name)
     merged = merge(wh.gold(dim_name), silver, latest)
     wh.publish(merged, dim_name)
-    return wh.gold(dim_name)
+    dim = wh.gold(dim_name)
+    report_merge(dim, dim_name, latest)
+    return dim
+
+
+def report_merge(dim: DataFrame, dim_name: str, snapshot_date) -> dict:
+    """Versions opened by and closed for a merged snapshot (one aggregate)."""
+    d = F.lit(snapshot_date).cast("date")
+    row = dim.agg(F.count_if(F.col("valid_from") == d).alias("opened"),
+                  F.count_if(F.col("valid_to") == F.date_sub(d, 1)).alias("closed")).first()
+    counts = {"opened": row["opened"], "closed": row["closed"]}
+    log.info("%s merge of %s: %d versions opened, %d closed", dim_name, snapshot_date,
+             counts["opened"], counts["closed"])
+    return counts
 
 
 def merge_customer_snapshot(spark: SparkSession, feed_dir: str) -> DataFrame:
