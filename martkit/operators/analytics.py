@@ -100,11 +100,14 @@ def top_product_price_drops(dim_product: DataFrame, as_of=None, k: int = 3) -> D
                        F.col("valid_from").asc()], k)
 
 
-def revenue_by_month(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
+def revenue_by_month(fact: DataFrame, dim_date: DataFrame | None = None) -> DataFrame:
     """Net revenue, quantity, lines, invoices and cancellations per month.
 
     The fact is first reduced to one row per (date_key, invoice), so the
-    distinct invoice count needs no row expansion of the full fact.
+    distinct invoice count needs no row expansion of the full fact.  Months
+    come from ``dim_date``; without one they are read off the yyyymmdd date
+    key itself, which is what the date dimension holds for every key of the
+    fact (this avoids rebuilding the dimension from the raw lines).
     """
     per_day = (fact.filter(F.col("date_key").isNotNull())
                .groupBy("date_key", "invoice_no")
@@ -112,8 +115,12 @@ def revenue_by_month(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
                     F.sum("quantity").alias("_qty"),
                     F.count(F.lit(1)).alias("_lines"),
                     F.count_if(F.col("is_cancellation")).alias("_canc")))
-    dates = dim_date.select("date_key", "year", "month")
-    joined = per_day.join(dates, "date_key", "inner")
+    if dim_date is None:
+        joined = per_day.select("*", (F.col("date_key") / 10000).cast("int").alias("year"),
+                                ((F.col("date_key") / 100).cast("int") % 100).alias("month"))
+    else:
+        dates = dim_date.select("date_key", "year", "month")
+        joined = per_day.join(dates, "date_key", "inner")
     out = joined.groupBy("year", "month").agg(
         cents(F.sum("_rev")).alias("net_revenue"),
         F.sum("_qty").cast("bigint").alias("net_quantity"),

@@ -73,8 +73,7 @@ def price_drops_in_latest_month(spark: SparkSession, feed_dir: str, k: int = 3)
 
 def revenue_by_month(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Net revenue, quantity, lines, invoices and cancellations per month."""
-    m = _mart(spark, feed_dir)
-    return analytics.revenue_by_month(m.fact_orders, m.dim_date)
+    return analytics.revenue_by_month(_mart(spark, feed_dir).fact_orders)
 
 
 def top_products_by_revenue(spark: SparkSession, feed_dir: str, k: int = 10) -> DataFrame:

@@ -43,3 +43,15 @@ def test_top_countries_tie_break_and_unknown_excluded(spark):
     d = spark.createDataFrame(data, "customer_key bigint, customer_id string, country string, "
                                     "valid_from date, valid_to date, is_current boolean")
     assert rows(analytics.top_countries_by_customers(d, 10)) == [("A", 1), ("B", 1)]
+
+
+def test_revenue_by_month_with_and_without_date_dimension(spark):
+    fact = spark.createDataFrame(
+        [("1", 20260131, 2, 3.0, False), ("1", 20260131, 1, 1.5, False),
+         ("C2", 20260201, -1, -1.5, True), ("3", None, 5, 5.0, False)],
+        "invoice_no string, date_key int, quantity int, revenue double, is_cancellation boolean")
+    dates = spark.createDataFrame([(20260131, 2026, 1), (20260201, 2026, 2)],
+                                  "date_key int, year int, month int")
+    expected = [(2026, 1, 4.5, 3, 2, 1, 0), (2026, 2, -1.5, -1, 1, 1, 1)]
+    assert rows(analytics.revenue_by_month(fact, dates)) == expected
+    assert rows(analytics.revenue_by_month(fact)) == expected
