@@ -192,3 +192,57 @@ def summarize(df: DataFrame, by: list[str], sums: list[str] = (), means: list[st
             + [F.avg(c).alias(f"avg_{c}") for c in means]
             + [F.count_distinct(c).alias(f"distinct_{c}") for c in distincts])
     return df.groupBy(*by).agg(*aggs)
+
+
+def top_customers_by_revenue(fact: DataFrame, dim_customer: DataFrame, k: int = 10) -> DataFrame:
+    """The k known customers with the highest net revenue, with their
+    current country, net quantity, distinct invoices and lines.
+
+    Reduced per (customer, invoice) and then per customer before the join,
+    so the join sees one row per customer."""
+    per_inv = (fact.filter(F.col("customer_key") != UNKNOWN_KEY)
+               .groupBy("customer_key", "invoice_no")
+               .agg(exact_sum("revenue").alias("_rev"), F.sum("quantity").alias("_qty"),
+                    F.count(F.lit(1)).alias("_lines")))
+    per_cust = per_inv.groupBy("customer_key").agg(
+        cents(F.sum("_rev")).alias("net_revenue"),
+        F.sum("_qty").cast("bigint").alias("net_quantity"),
+        F.count("invoice_no").cast("bigint").alias("invoices"),
+        F.sum("_lines").cast("bigint").alias("lines"))
+    cur = dim_customer.filter(F.col("is_current")).select("customer_key", "customer_id", "country")
+    out = per_cust.filter(F.col("net_revenue").isNotNull()).join(cur, "customer_key", "inner")
+    out = out.select("customer_id", "country", "net_revenue", "net_quantity", "invoices", "lines")
+    return top_k(out, [F.col("net_revenue").desc(), F.col("customer_id").asc()], k)
+
+
+def cancellation_rate_by_country(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Per current customer country (Unknown included): lines, cancellation
+    lines and their share, cancelled and net revenue."""
+    canc = F.coalesce(F.col("is_cancellation"), F.lit(False))
+    per_key = fact.groupBy("customer_key").agg(
+        F.count(F.lit(1)).alias("_lines"), F.count_if(canc).alias("_canc"),
+        exact_sum(F.when(canc, F.col("revenue"))).alias("_crev"),
+        exact_sum("revenue").alias("_rev"))
+    cur = dim_customer.filter(F.col("is_current")).select("customer_key", "country")
+    per_country = per_key.join(cur, "customer_key", "inner").groupBy("country").agg(
+        F.sum("_lines").cast("bigint").alias("lines"),
+        F.sum("_canc").cast("bigint").alias("cancellation_lines"),
+        cents(F.sum("_crev")).alias("cancelled_revenue"),
+        cents(F.sum("_rev")).alias("net_revenue"))
+    pct = F.round(F.col("cancellation_lines") * F.lit(100.0) / F.col("lines"), 2).cast("double")
+    return per_country.select("country", "lines", "cancellation_lines",
+                              pct.alias("cancellation_line_pct"), "cancelled_revenue",
+                              "net_revenue")
+
+
+def late_delivery_profile(silver_orders: DataFrame) -> DataFrame:
+    """Silver lines and invoices by whole days between the invoice date and
+    the delivery batch that brought the line (negative: batch stamped before
+    the invoice time)."""
+    dated = silver_orders.filter(F.col("InvoiceDate").isNotNull()).select(
+        F.datediff(F.col("ingestion_date"), F.to_date("InvoiceDate")).alias("delay_days"),
+        "InvoiceNo")
+    per = dated.groupBy("delay_days", "InvoiceNo").agg(F.count(F.lit(1)).alias("_n"))
+    out = per.groupBy("delay_days").agg(F.sum("_n").cast("bigint").alias("lines"),
+                                        F.count("InvoiceNo").cast("bigint").alias("invoices"))
+    return out.select(F.col("delay_days").cast("int"), "lines", "invoices").orderBy("delay_days")

@@ -386,3 +386,20 @@ def data_quality_checks(spark: SparkSession, feed_dir: str) -> list[tuple[str, D
 def data_quality_summary(spark: SparkSession, feed_dir: str) -> DataFrame:
     """One row per rule with its number of violations."""
     return quality.summarize_checks(data_quality_checks(spark, feed_dir))
+
+
+def top_customers_by_revenue(spark: SparkSession, feed_dir: str, k: int = 10) -> DataFrame:
+    """The k known customers with the highest net revenue."""
+    m = _mart(spark, feed_dir)
+    return analytics.top_customers_by_revenue(m.fact_orders, m.dim_customer, k)
+
+
+def cancellation_rate_by_country(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Cancellation lines and revenue per current customer country."""
+    m = _mart(spark, feed_dir)
+    return analytics.cancellation_rate_by_country(m.fact_orders, m.dim_customer)
+
+
+def late_delivery_profile(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Silver lines by days between invoice and delivery batch."""
+    return analytics.late_delivery_profile(_mart(spark, feed_dir).silver_orders)
