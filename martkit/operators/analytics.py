@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.functions.money import exact_sum, cents
+from martkit.operators.joins import salted_join
 
 UNKNOWN_KEY = -1
 
@@ -151,8 +152,11 @@ def invoice_totals(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
                .agg(F.count(F.lit(1)).alias("lines"),
                     F.sum("quantity").cast("bigint").alias("net_quantity"),
                     cents(exact_sum("revenue")).alias("net_revenue")))
-    countries = dim_customer.select("customer_key", "country")
-    joined = per_inv.join(countries, "customer_key", "left")
+    countries = dim_customer.select(F.col("customer_key").alias("_ck"), "country")
+    # The Unknown member holds every guest sale: salt it so its invoices
+    # spread over many tasks.
+    joined = salted_join(per_inv, "customer_key", countries, "_ck", [UNKNOWN_KEY], how="left",
+                         salt_source=["invoice_no", "customer_key", "is_cancellation"])
     return joined.select("invoice_no", "country", "is_cancellation",
                          F.col("lines").cast("bigint"), "net_quantity", "net_revenue")
 

@@ -68,3 +68,49 @@ def flag_membership(df: DataFrame, key: Column, keys: DataFrame, key_col: str,
     return (probe.join(build, "_mk", "left")
             .withColumn(flag, F.coalesce(F.col("_mhit"), F.lit(False)))
             .drop("_mk", "_mhit"))
+
+
+# A key is hot when it holds more than this share of the rows.  At most
+# 1 / HOT_FRACTION keys can qualify, which bounds the list collected to the
+# driver.
+HOT_FRACTION = 0.01
+HOT_BUCKETS = 32
+
+
+def hot_keys(df: DataFrame, key: Column | str, fraction: float = HOT_FRACTION) -> list:
+    """Values of ``key`` held by more than ``fraction`` of the rows.
+
+    One partial-aggregated count per key; the total is a scalar subquery over
+    the same counts (Spark reuses the exchange).  At most ``1 / fraction``
+    values can qualify, so the collected list is small whatever the data.
+    """
+    k = F.col(key) if isinstance(key, str) else key
+    counts = df.select(k.alias("_hk")).filter(F.col("_hk").isNotNull()) \
+        .groupBy("_hk").agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.select(F.sum("_n")).scalar()
+    hot = counts.filter(F.col("_n") > total * F.lit(fraction)).select("_hk")
+    return [r[0] for r in hot.collect()]
+
+
+def salted_join(df: DataFrame, key: str, dim: DataFrame, dim_key: str, hot: list,
+                how: str = "inner", buckets: int = HOT_BUCKETS,
+                salt_source: list[str] | None = None) -> DataFrame:
+    """Equi-join ``df.key = dim.dim_key`` that splits hot keys.
+
+    Rows of a hot key are spread over ``buckets`` salt values (a
+    deterministic hash of the row, so retries see the same salt); the
+    dimension rows of hot keys are replicated once per salt value.  Other
+    keys keep salt 0.  Results equal the plain join.  ``dim`` keeps its
+    own columns; ``dim_key`` is dropped from the output.
+    """
+    if not hot:
+        return df.join(dim, df[key] == dim[dim_key], how).drop(dim[dim_key])
+    salt_cols = [F.col(c) for c in (salt_source or df.columns)]
+    is_hot = F.col(key).isin(hot)
+    probe = df.withColumn("_salt", F.when(is_hot, F.pmod(F.xxhash64(*salt_cols),
+                                                         F.lit(buckets))).otherwise(F.lit(0)))
+    d_hot = F.col(dim_key).isin(hot)
+    salts = F.when(d_hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    build = dim.withColumn("_salt", F.explode(salts)).withColumn("_salt", F.col("_salt").cast("long"))
+    cond = (probe[key] == build[dim_key]) & (probe["_salt"] == build["_salt"])
+    return probe.join(build, cond, how).drop(probe["_salt"]).drop(build["_salt"]).drop(build[dim_key])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.functions import calendar_attributes, date_key, surrogate_key
-from martkit.operators.joins import lookup_or_default, spread_nulls, escape_key
+from martkit.operators.joins import lookup_or_default, salted_join, spread_nulls, escape_key
 
 ORDER_KEY_KINDS = ("string", "string", "string", "timestamp", "string")
 
@@ -46,10 +46,12 @@ def lookup_required(fact: DataFrame, fact_key: str, dim: DataFrame, dim_key: str
 
 
 def build_fact_orders(silver_orders: DataFrame, dim_product: DataFrame,
-                      dim_customer: DataFrame) -> DataFrame:
+                      dim_customer: DataFrame, hot_codes: list | None = None) -> DataFrame:
     """Resolve silver lines against the current product and customer.
 
     * product: inner match on the current ``stock_code`` (others dropped);
+      ``hot_codes`` (see ``joins.hot_keys``) are salted so one code carrying
+      a large share of all lines is split over many tasks;
     * customer: current ``customer_id``, else -1 (null IDs are salted so
       guest sales do not pile into one join task);
     * date_key: the yyyymmdd key of the line's calendar date.  The date
@@ -70,8 +72,8 @@ def build_fact_orders(silver_orders: DataFrame, dim_product: DataFrame,
         F.col("Quantity").alias("quantity"),
         F.col("is_cancellation"),
     )
-    with_product = lookup_required(lines, "StockCode", products, "stock_code",
-                                   {"product_key": "product_key", "unit_price": "unit_price"})
+    with_product = salted_join(lines, "StockCode", products, "stock_code", hot_codes or [],
+                               salt_source=["order_key"])
     with_customer = lookup_or_default(with_product, "CustomerID", customers, "customer_id",
                                       "customer_key", -1, salt_source=["order_key"])
     return with_customer.select(

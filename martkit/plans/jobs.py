@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from martkit.operators import conform, quality, star
+from martkit.operators import conform, joins, quality, star
 from martkit.plans import retail
 from martkit.session import run_dir
 from martkit.sources.feeds import BATCH_COLUMNS, FEED_SCHEMAS, read_feed, select_batches
@@ -249,7 +249,9 @@ def build_dims_and_fact(wh: Warehouse) -> dict:
         "dim_product": wh.publish(retail.build_dim_product(wh.silver_products()), "dim_product"),
         "dim_date": wh.publish(star.build_dim_date(silver_orders), "dim_date"),
     }
-    fact = star.build_fact_orders(silver_orders, wh.gold("dim_product"), wh.gold("dim_customer"))
+    hot = joins.hot_keys(wh.silver_orders(), "StockCode")
+    fact = star.build_fact_orders(silver_orders, wh.gold("dim_product"), wh.gold("dim_customer"),
+                                  hot_codes=hot)
     counts["fact_orders"] = wh.publish(fact, "fact_orders")
     log.info("fact_orders: %d silver lines, %d dropped without a current product",
              seen.get.get("rows", 0), seen.get.get("rows", 0) - counts["fact_orders"])

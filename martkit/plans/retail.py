@@ -12,7 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martkit.operators import conform, history, star
+from martkit.operators import conform, history, joins, star
 from martkit.sources.feeds import read_feed
 
 CUSTOMER_UNKNOWN = {"customer_key": -1, "customer_id": None, "country": "Unknown",
@@ -98,6 +98,14 @@ class RetailMart:
         # distinct.
         return star.build_dim_date(conform.type_orders(self.bronze_orders))
 
+    @cached_property
+    def hot_codes(self) -> list:
+        """Product codes on more than 1% of the order lines (at most 100),
+        counted on the typed lines: de-duplication barely moves key shares,
+        and this avoids a second de-duplication pass."""
+        return joins.hot_keys(conform.type_orders(self.bronze_orders), "StockCode")
+
     @cached_property
     def fact_orders(self) -> DataFrame:
-        return star.build_fact_orders(self.silver_orders, self.dim_product, self.dim_customer)
+        return star.build_fact_orders(self.silver_orders, self.dim_product, self.dim_customer,
+                                      hot_codes=self.hot_codes)
