@@ -114,3 +114,16 @@ def salted_join(df: DataFrame, key: str, dim: DataFrame, dim_key: str, hot: list
     build = dim.withColumn("_salt", F.explode(salts)).withColumn("_salt", F.col("_salt").cast("long"))
     cond = (probe[key] == build[dim_key]) & (probe["_salt"] == build["_salt"])
     return probe.join(build, cond, how).drop(probe["_salt"]).drop(build["_salt"]).drop(build[dim_key])
+
+
+# Dimension sides up to this many rows are broadcast (a few narrow columns:
+# tens of MB per executor).
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows.
+
+    Counts at most ``max_rows + 1`` rows, so the check stays cheap on a
+    side that turns out to be large."""
+    return df.limit(max_rows + 1).count() <= max_rows

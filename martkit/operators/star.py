@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.functions import calendar_attributes, date_key, surrogate_key
-from martkit.operators.joins import lookup_or_default, salted_join, spread_nulls, escape_key
+from martkit.operators.joins import (
+    escape_key, fits_broadcast, hot_keys, lookup_or_default, salted_join, spread_nulls,
+)
 
 ORDER_KEY_KINDS = ("string", "string", "string", "timestamp", "string")
 
@@ -46,17 +48,22 @@ def lookup_required(fact: DataFrame, fact_key: str, dim: DataFrame, dim_key: str
 
 
 def build_fact_orders(silver_orders: DataFrame, dim_product: DataFrame,
-                      dim_customer: DataFrame, hot_codes: list | None = None) -> DataFrame:
+                      dim_customer: DataFrame, hot_codes=None) -> DataFrame:
     """Resolve silver lines against the current product and customer.
 
     * product: inner match on the current ``stock_code`` (others dropped);
-      ``hot_codes`` (see ``joins.hot_keys``) are salted so one code carrying
-      a large share of all lines is split over many tasks;
-    * customer: current ``customer_id``, else -1 (null IDs are salted so
-      guest sales do not pile into one join task);
+    * customer: current ``customer_id``, else -1;
     * date_key: the yyyymmdd key of the line's calendar date.  The date
       dimension is built from the same lines, so every non-null date has its
       row there and the key is computed directly instead of joined.
+
+    Each current dimension is broadcast when a bounded count shows it small
+    (``joins.fits_broadcast``): the lines are then never shuffled for the
+    lookups, and skew cannot arise.  A larger dimension is joined by
+    shuffle: hot product codes are salted (``hot_codes``: a list, or a
+    callable returning one, by default ``joins.hot_keys`` over the lines),
+    and null customer IDs are spread so guest sales do not gather in one
+    task.
     """
     products = dim_product.filter(F.col("is_current")).select(
         "stock_code", "product_key", "unit_price")
@@ -72,10 +79,26 @@ def build_fact_orders(silver_orders: DataFrame, dim_product: DataFrame,
         F.col("Quantity").alias("quantity"),
         F.col("is_cancellation"),
     )
-    with_product = salted_join(lines, "StockCode", products, "stock_code", hot_codes or [],
-                               salt_source=["order_key"])
-    with_customer = lookup_or_default(with_product, "CustomerID", customers, "customer_id",
-                                      "customer_key", -1, salt_source=["order_key"])
+    if fits_broadcast(products):
+        p = products.withColumnRenamed("stock_code", "_code")
+        with_product = lines.join(F.broadcast(p), lines["StockCode"] == p["_code"], "inner") \
+            .drop("_code")
+    else:
+        if callable(hot_codes):
+            hot_codes = hot_codes()
+        if hot_codes is None:
+            hot_codes = hot_keys(silver_orders, "StockCode")
+        with_product = salted_join(lines, "StockCode", products, "stock_code", hot_codes,
+                                   salt_source=["order_key"])
+    if fits_broadcast(customers):
+        c = customers.withColumnRenamed("customer_key", "_ckey")
+        with_customer = with_product.join(
+            F.broadcast(c), with_product["CustomerID"] == c["customer_id"], "left") \
+            .withColumn("customer_key", F.coalesce(F.col("_ckey"), F.lit(-1))) \
+            .drop("customer_id", "_ckey")
+    else:
+        with_customer = lookup_or_default(with_product, "CustomerID", customers, "customer_id",
+                                          "customer_key", -1, salt_source=["order_key"])
     return with_customer.select(
         "order_key", "invoice_no",
         F.col("customer_key").cast("bigint").alias("customer_key"),

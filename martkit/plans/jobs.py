@@ -249,9 +249,8 @@ def build_dims_and_fact(wh: Warehouse) -> dict:
         "dim_product": wh.publish(retail.build_dim_product(wh.silver_products()), "dim_product"),
         "dim_date": wh.publish(star.build_dim_date(silver_orders), "dim_date"),
     }
-    hot = joins.hot_keys(wh.silver_orders(), "StockCode")
     fact = star.build_fact_orders(silver_orders, wh.gold("dim_product"), wh.gold("dim_customer"),
-                                  hot_codes=hot)
+                                  hot_codes=lambda: joins.hot_keys(wh.silver_orders(), "StockCode"))
     counts["fact_orders"] = wh.publish(fact, "fact_orders")
     log.info("fact_orders: %d silver lines, %d dropped without a current product",
              seen.get.get("rows", 0), seen.get.get("rows", 0) - counts["fact_orders"])

@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from martkit.operators import conform, history, joins, star
+from martkit.functions import normalize_code
 from martkit.sources.feeds import read_feed
 
 CUSTOMER_UNKNOWN = {"customer_key": -1, "customer_id": None, "country": "Unknown",
@@ -54,17 +55,21 @@ def merge_product_snapshot(dim_product: DataFrame, silver_products: DataFrame,
 class RetailMart:
     """Lazily built layers of the retail mart over three bronze DataFrames."""
 
-    def __init__(self, customers: DataFrame, products: DataFrame, orders: DataFrame):
+    def __init__(self, customers: DataFrame, products: DataFrame, orders: DataFrame,
+                 order_stats: DataFrame | None = None):
         self.bronze_customers = customers
         self.bronze_products = products
         self.bronze_orders = orders
+        # The order feed as stored, for cheap key statistics (no spreading).
+        self._order_stats = order_stats if order_stats is not None else orders
 
     @classmethod
     def from_feeds(cls, spark: SparkSession, feed_dir: str) -> "RetailMart":
         """A mart over the landed feeds in ``feed_dir``."""
         return cls(read_feed(spark, feed_dir, "customer_snapshots"),
                    read_feed(spark, feed_dir, "product_snapshots"),
-                   read_feed(spark, feed_dir, "order_lines"))
+                   read_feed(spark, feed_dir, "order_lines"),
+                   order_stats=read_feed(spark, feed_dir, "order_lines", spread=False))
 
     @property
     def spark(self) -> SparkSession:
@@ -101,11 +106,12 @@ class RetailMart:
     @cached_property
     def hot_codes(self) -> list:
         """Product codes on more than 1% of the order lines (at most 100),
-        counted on the typed lines: de-duplication barely moves key shares,
-        and this avoids a second de-duplication pass."""
-        return joins.hot_keys(conform.type_orders(self.bronze_orders), "StockCode")
+        counted on the raw lines with the code normalised: de-duplication
+        barely moves key shares, and this avoids a second de-duplication
+        pass and any parsing beyond the code itself."""
+        return joins.hot_keys(self._order_stats, normalize_code("StockCode"))
 
     @cached_property
     def fact_orders(self) -> DataFrame:
         return star.build_fact_orders(self.silver_orders, self.dim_product, self.dim_customer,
-                                      hot_codes=self.hot_codes)
+                                      hot_codes=lambda: self.hot_codes)

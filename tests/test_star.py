@@ -67,3 +67,17 @@ def test_fact_plan_has_no_python_and_no_cartesian(spark):
     plan = fact._jdf.queryExecution().executedPlan().toString()
     for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in plan
+
+
+def test_fact_is_the_same_through_broadcast_and_shuffled_lookups(spark, monkeypatch):
+    from martkit.operators import star as star_mod
+    silver = spark.createDataFrame([(str(i), "HOT" if i % 2 else f"P{i % 5}", 1, T,
+                                     None if i % 3 == 0 else f"C{i % 4}", D, 10, False)
+                                    for i in range(60)], SILVER)
+    prod = spark.createDataFrame([(10 + i, f"P{i}", "x", float(i), D, None, True) for i in range(5)]
+                                 + [(99, "HOT", "hot", 2.0, D, None, True)], DIM_P)
+    cust = spark.createDataFrame([(20 + i, f"C{i}", "c", D, None, True) for i in range(3)], DIM_C)
+    small = sorted(rows(star.build_fact_orders(silver, prod, cust)))
+    monkeypatch.setattr(star_mod, "fits_broadcast", lambda df, max_rows=0: False)
+    large = sorted(rows(star_mod.build_fact_orders(silver, prod, cust, hot_codes=["HOT"])))
+    assert small == large and len(small) == 60
