@@ -23,7 +23,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from martkit.operators import conform, joins, quality, star
 from martkit.plans import retail
-from martkit.session import run_dir
+from martkit.session import ensure_utc, run_dir
 from martkit.sources.feeds import BATCH_COLUMNS, FEED_SCHEMAS, read_feed, select_batches
 from martkit.sources.tables import (
     publish_table, read_partitioned, read_published, rewrite_partitioned, write_partitions,
@@ -65,6 +65,7 @@ class Warehouse:
     """Tables of one mart under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
+        ensure_utc(spark)
         self.spark = spark
         self.root = root.rstrip("/")
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martkit.operators import conform, history, joins, star
 from martkit.functions import normalize_code
+from martkit.session import ensure_utc
 from martkit.sources.feeds import read_feed
 
 CUSTOMER_UNKNOWN = {"customer_key": -1, "customer_id": None, "country": "Unknown",
@@ -66,6 +67,7 @@ class RetailMart:
     @classmethod
     def from_feeds(cls, spark: SparkSession, feed_dir: str) -> "RetailMart":
         """A mart over the landed feeds in ``feed_dir``."""
+        ensure_utc(spark)
         return cls(read_feed(spark, feed_dir, "customer_snapshots"),
                    read_feed(spark, feed_dir, "product_snapshots"),
                    read_feed(spark, feed_dir, "order_lines"),

@@ -9,6 +9,7 @@ machine-local location.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,6 +35,16 @@ def apply_recommended(builder: SparkSession.Builder) -> SparkSession.Builder:
     return builder
 
 
+def ensure_utc(spark: SparkSession) -> None:
+    """Invoice times are wall-clock times in UTC, and calendar dates are
+    taken in UTC.  Both follow the session time zone, so the mart pins it."""
+    tz = spark.conf.get("spark.sql.session.timeZone", None)
+    if tz != "UTC":
+        logging.getLogger("martkit").warning(
+            "session time zone %s changed to UTC for the mart", tz)
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for written tables and checkpoints."""
     d = spark.conf.get("spark.checkpoint.dir", None)

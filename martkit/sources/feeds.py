@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
 
+from martkit.session import ensure_utc
+
 
 def _strings(*names: str) -> list[StructField]:
     return [StructField(n, StringType(), True) for n in names]
@@ -55,6 +57,7 @@ def read_feed(spark: SparkSession, feed_dir: str, name: str,
     has enough splits and is left as it is (the check reads only file
     metadata).
     """
+    ensure_utc(spark)
     schema = FEED_SCHEMAS[name]
     df = spark.read.schema(schema).parquet(f"{feed_dir.rstrip('/')}/{name}.parquet")
     if spread is None:

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 from martkit.operators import conform
+from martkit.session import ensure_utc
 from martkit.sources.feeds import FEED_SCHEMAS
 
 PARTITIONS = ("ingestion_date", "ingestion_hour")
@@ -33,6 +34,7 @@ SILVER_SCHEMA = ("InvoiceNo string, StockCode string, Quantity int, InvoiceDate
 
 
 def _order_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None):
+    ensure_utc(spark)
     reader = spark.readStream.schema(FEED_SCHEMAS["order_lines"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))

@@ -63,3 +63,15 @@ def test_surrogate_key_is_deterministic_and_null_aware(spark):
 def test_date_key(spark):
     df = spark.createDataFrame([(dt.date(2026, 3, 1),), (None,)], "d date")
     assert [r[0] for r in df.select(date_key(F.col("d"))).collect()] == [20260301, None]
+
+
+def test_feeds_pin_the_session_to_utc(spark, data_dir):
+    import os
+
+    from martkit.sources.feeds import read_feed
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        read_feed(spark, os.path.join(data_dir, "sf0.001"), "order_lines")
+        assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
