@@ -73,3 +73,30 @@ def test_mart_rerun_gives_same_tables(spark, scratch):
     assert counts["dim_product"] == 1 and counts["dim_customer"] == 3
     fact = wh.gold("fact_orders")
     assert rows(fact.agg(F.sum("revenue"))) == [(7.5,)]
+
+
+def test_rerun_after_a_stop_equals_one_run(spark, scratch):
+    feed_dir = _feeds(spark, os.path.join(scratch, "feeds"))
+    stopped = Warehouse(spark, os.path.join(scratch, "stopped"))
+    # a run that stopped after landing and cleaning, before any gold table
+    for feed in ("customer_snapshots", "product_snapshots", "order_lines"):
+        jobs.land_feed(stopped, feed_dir, feed)
+    jobs.clean_orders_job(stopped)
+    after_stop = sorted(rows(jobs.run_mart(spark, feed_dir, stopped)))
+    clean = Warehouse(spark, os.path.join(scratch, "clean"))
+    assert after_stop == sorted(rows(jobs.run_mart(spark, feed_dir, clean)))
+    for name in ("dim_customer", "dim_product", "dim_date", "fact_orders"):
+        assert sorted(rows(stopped.gold(name)), key=str) == sorted(rows(clean.gold(name)), key=str)
+
+
+def test_cleaning_again_replaces_only_processed_dates(spark, scratch):
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    jobs.land_feed(wh, _feeds(spark, os.path.join(scratch, "f1")), "customer_snapshots")
+    jobs.clean_customers_job(wh)
+    first = sorted(rows(wh.silver_customers()), key=str)
+    jobs.clean_customers_job(wh)
+    assert sorted(rows(wh.silver_customers()), key=str) == first
+    jobs.land_feed(wh, _feeds(spark, os.path.join(scratch, "f2"), country=" ES "), "customer_snapshots")
+    jobs.clean_customers_job(wh, [D1])
+    assert sorted(rows(wh.silver_customers()), key=str) == sorted(
+        [("1", "ES", D1), ("2", "DE", D2)], key=str)
