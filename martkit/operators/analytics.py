@@ -250,3 +250,42 @@ def late_delivery_profile(silver_orders: DataFrame) -> DataFrame:
     out = per.groupBy("delay_days").agg(F.sum("_n").cast("bigint").alias("lines"),
                                         F.count("InvoiceNo").cast("bigint").alias("invoices"))
     return out.select(F.col("delay_days").cast("int"), "lines", "invoices").orderBy("delay_days")
+
+
+def customer_first_order(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Per known customer: first order date and its month (the cohort),
+    current country, invoices, lines and net revenue.
+
+    Reduced per (customer, invoice) and per customer before the join."""
+    per_inv = (fact.filter(F.col("customer_key") != UNKNOWN_KEY)
+               .groupBy("customer_key", "invoice_no")
+               .agg(F.min("date_key").alias("_first"), exact_sum("revenue").alias("_rev"),
+                    F.count(F.lit(1)).alias("_lines")))
+    per_cust = per_inv.groupBy("customer_key").agg(
+        F.min("_first").alias("_first"), F.count("invoice_no").cast("bigint").alias("invoices"),
+        F.sum("_lines").cast("bigint").alias("lines"), cents(F.sum("_rev")).alias("net_revenue"))
+    cur = dim_customer.filter(F.col("is_current")).select("customer_key", "customer_id", "country")
+    first = F.to_date(F.col("_first").cast("string"), "yyyyMMdd")
+    return per_cust.join(cur, "customer_key", "inner").select(
+        "customer_id", "country", first.alias("first_order_date"),
+        F.date_format(first, "yyyy-MM").alias("cohort_month"), "invoices", "lines", "net_revenue")
+
+
+def stock_turnover_by_month(fact_point_in_time: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Per product code and calendar month: mean price in force on the
+    invoice dates, net quantity, lines and net revenue -- volume next to the
+    price actually charged, from the point-in-time fact."""
+    per_key = (fact_point_in_time
+               .withColumn("year", (F.col("date_key") / 10000).cast("int"))
+               .withColumn("month", ((F.col("date_key") / 100).cast("int") % 100))
+               .groupBy("product_key", "year", "month")
+               .agg(F.sum(F.col("unit_price").cast("decimal(38,12)")).alias("_psum"),
+                    F.count("unit_price").alias("_pn"), F.sum("quantity").alias("_qty"),
+                    F.count(F.lit(1)).alias("_lines"), exact_sum("revenue").alias("_rev")))
+    codes = dim_product.select("product_key", "stock_code")
+    per_code = per_key.join(codes, "product_key", "inner").groupBy("stock_code", "year", "month").agg(
+        F.round(F.sum("_psum") / F.sum("_pn"), 6).cast("double").alias("avg_unit_price"),
+        F.sum("_qty").cast("bigint").alias("net_quantity"),
+        F.sum("_lines").cast("bigint").alias("lines"), cents(F.sum("_rev")).alias("net_revenue"))
+    return per_code.select("stock_code", F.col("year").cast("int"), F.col("month").cast("int"),
+                           "avg_unit_price", "net_quantity", "lines", "net_revenue")

@@ -403,3 +403,15 @@ def cancellation_rate_by_country(spark: SparkSession, feed_dir: str) -> DataFram
 def late_delivery_profile(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Silver lines by days between invoice and delivery batch."""
     return analytics.late_delivery_profile(_mart(spark, feed_dir).silver_orders)
+
+
+def customer_first_order(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """First order date, cohort month and totals per known customer."""
+    m = _mart(spark, feed_dir)
+    return analytics.customer_first_order(m.fact_orders, m.dim_customer)
+
+
+def stock_turnover_by_month(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Volume per product and month at the price in force on each line's date."""
+    m = _mart(spark, feed_dir)
+    return analytics.stock_turnover_by_month(m.fact_orders_point_in_time, m.dim_product)

@@ -117,3 +117,8 @@ class RetailMart:
     def fact_orders(self) -> DataFrame:
         return star.build_fact_orders(self.silver_orders, self.dim_product, self.dim_customer,
                                       hot_codes=lambda: self.hot_codes)
+
+    @cached_property
+    def fact_orders_point_in_time(self) -> DataFrame:
+        return star.build_fact_orders_point_in_time(self.silver_orders, self.dim_product,
+                                                    self.dim_customer)
