@@ -24,7 +24,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 from martkit.operators import conform, joins, quality, star
 from martkit.plans import retail
 from martkit.session import ensure_utc, run_dir
-from martkit.sources.feeds import BATCH_COLUMNS, FEED_SCHEMAS, read_feed, select_batches
+from martkit.sources.feeds import (
+    BATCH_COLUMNS, FEED_SCHEMAS, read_feed, read_raw_csv, select_batches, stamp_ingestion,
+)
 from martkit.sources.tables import (
     publish_table, read_partitioned, read_published, rewrite_partitioned, write_partitions,
 )
@@ -128,6 +130,26 @@ def land_feed(wh: Warehouse, feed_dir: str, feed: str, batches: Iterable | None
     return n
 
 
+def land_csv(wh: Warehouse, csv_path: str, feed: str, at=None) -> int:
+    """Land one delivery of headered CSV files as today's (or ``at``'s)
+    partition of ``feed``'s bronze table.
+
+    Every field stays text exactly as delivered (no inference, padding kept);
+    orders are stamped with the delivery date and hour.  Landing the same
+    delivery time again replaces its partition.
+    """
+    by = BATCH_COLUMNS[feed]
+    business = [f.name for f in FEED_SCHEMAS[feed].fields if f.name not in by]
+    raw = read_raw_csv(wh.spark, csv_path, columns=business)
+    stamped = stamp_ingestion(raw, at, hourly=len(by) == 2).select(
+        *[F.col(f.name).cast(f.dataType) for f in FEED_SCHEMAS[feed].fields])
+    counted, obs = _count(stamped, f"land_csv_{feed}")
+    write_partitions(counted, wh.path(BRONZE[feed]), by)
+    n = obs.get.get("rows", 0)
+    log.info("landed %s from CSV: %d rows", feed, n)
+    return n
+
+
 def _ingest(spark: SparkSession, feed_dir: str, feed: str, warehouse: Warehouse | None,
             batches) -> DataFrame:
     wh = warehouse or Warehouse.fresh(spark, f"ingest_{feed}")

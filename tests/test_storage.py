@@ -100,3 +100,20 @@ def test_cleaning_again_replaces_only_processed_dates(spark, scratch):
     jobs.clean_customers_job(wh, [D1])
     assert sorted(rows(wh.silver_customers()), key=str) == sorted(
         [("1", "ES", D1), ("2", "DE", D2)], key=str)
+
+
+def test_csv_delivery_lands_as_text_and_reruns_replace(spark, scratch):
+    folder = os.path.join(scratch, "csv")
+    os.makedirs(folder)
+    # a made-up order delivery with padding, a bad quantity and an empty field
+    with open(os.path.join(folder, "orders.csv"), "w") as fh:
+        fh.write("InvoiceNo,StockCode,Quantity,InvoiceDate,CustomerID\n")
+        fh.write("536365, 85123a ,6,12/1/2025 8:26,17850\n")
+        fh.write("C536379,D,n/a,12/1/2025 9:41,\n")
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    at = dt.datetime(2026, 1, 2, 14, 5)
+    assert jobs.land_csv(wh, folder, "order_lines", at) == 2
+    assert jobs.land_csv(wh, folder, "order_lines", at) == 2
+    got = sorted(rows(wh.bronze("order_lines")), key=str)
+    assert got == sorted([("536365", " 85123a ", "6", "12/1/2025 8:26", "17850", dt.date(2026, 1, 2), 14),
+                          ("C536379", "D", "n/a", "12/1/2025 9:41", None, dt.date(2026, 1, 2), 14)], key=str)
