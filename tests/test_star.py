@@ -1,4 +1,6 @@
+import contextlib
 import datetime as dt
+import io
 
 from martkit.operators import star
 from tests.helpers import rows
@@ -64,7 +66,10 @@ def test_dim_date_attributes(spark):
 def test_fact_plan_has_no_python_and_no_cartesian(spark):
     silver = spark.createDataFrame([], SILVER)
     fact = star.build_fact_orders(silver, spark.createDataFrame([], DIM_P), spark.createDataFrame([], DIM_C))
-    plan = fact._jdf.queryExecution().executedPlan().toString()
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        fact.explain()
+    plan = buf.getvalue()
     for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in plan
 
