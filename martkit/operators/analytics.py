@@ -289,3 +289,49 @@ def stock_turnover_by_month(fact_point_in_time: DataFrame, dim_product: DataFram
         F.sum("_lines").cast("bigint").alias("lines"), cents(F.sum("_rev")).alias("net_revenue"))
     return per_code.select("stock_code", F.col("year").cast("int"), F.col("month").cast("int"),
                            "avg_unit_price", "net_quantity", "lines", "net_revenue")
+
+
+def _customer_months(fact: DataFrame) -> DataFrame:
+    """Known customers' fact rows reduced to one row per (customer, month):
+    month index (year * 12 + month - 1), lines and exact revenue."""
+    month = ((F.col("date_key") / 10000).cast("int") * 12
+             + ((F.col("date_key") / 100).cast("int") % 100) - 1)
+    return (fact.filter((F.col("customer_key") != UNKNOWN_KEY) & F.col("date_key").isNotNull())
+            .groupBy("customer_key", month.alias("_m"))
+            .agg(F.count(F.lit(1)).alias("_lines"), exact_sum("revenue").alias("_rev")))
+
+
+def _month_label(m: Column) -> Column:
+    return F.format_string("%04d-%02d", (m / 12).cast("int"), (m % 12) + 1)
+
+
+def cohort_revenue_by_month(fact: DataFrame) -> DataFrame:
+    """Net revenue of known customers per (cohort month, order month), the
+    cohort being the month of a customer's first dated order.
+
+    One window per customer over at most one row per month finds the cohort;
+    no join is needed."""
+    cm = _customer_months(fact)
+    w = Window.partitionBy("customer_key")
+    with_cohort = cm.withColumn("_c", F.min("_m").over(w))
+    out = with_cohort.groupBy("_c", "_m").agg(
+        F.count(F.lit(1)).cast("bigint").alias("customers"),
+        F.sum("_lines").cast("bigint").alias("lines"),
+        cents(F.sum("_rev")).alias("net_revenue"))
+    return out.select(_month_label(F.col("_c")).alias("cohort_month"),
+                      _month_label(F.col("_m")).alias("order_month"),
+                      (F.col("_m") - F.col("_c")).cast("int").alias("months_since_first"),
+                      "customers", "lines", "net_revenue")
+
+
+def repeat_purchase_rate(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Per current country: known customers with dated orders, those
+    ordering in two or more calendar months, and their share."""
+    per_cust = _customer_months(fact).groupBy("customer_key").agg(
+        F.count(F.lit(1)).alias("_months"))
+    cur = dim_customer.filter(F.col("is_current")).select("customer_key", "country")
+    out = per_cust.join(cur, "customer_key", "inner").groupBy("country").agg(
+        F.count(F.lit(1)).cast("bigint").alias("customers"),
+        F.count_if(F.col("_months") >= 2).cast("bigint").alias("repeat_customers"))
+    pct = F.round(F.col("repeat_customers") * F.lit(100.0) / F.col("customers"), 2).cast("double")
+    return out.select("country", "customers", "repeat_customers", pct.alias("repeat_pct"))

@@ -415,3 +415,14 @@ def stock_turnover_by_month(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Volume per product and month at the price in force on each line's date."""
     m = _mart(spark, feed_dir)
     return analytics.stock_turnover_by_month(m.fact_orders_point_in_time, m.dim_product)
+
+
+def cohort_revenue_by_month(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Net revenue per (first-order month, order month) of known customers."""
+    return analytics.cohort_revenue_by_month(_mart(spark, feed_dir).fact_orders)
+
+
+def repeat_purchase_rate(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Share of customers ordering in two or more months, per country."""
+    m = _mart(spark, feed_dir)
+    return analytics.repeat_purchase_rate(m.fact_orders, m.dim_customer)
