@@ -27,12 +27,13 @@ COMMITS = "_commits"
 
 
 def _cluster(df: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Hash-cluster rows by the partition columns so each table partition is
-    written by one task (one file per partition and task).  The shuffle width
-    is pinned to ``spark.sql.shuffle.partitions`` so adaptive coalescing does
-    not funnel thousands of small table partitions through a few writers."""
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, *[F.col(c) for c in by])
+    """Cluster rows by the partition columns before a partitioned write.
+
+    The rebalance hint hash-clusters by ``by`` and lets adaptive execution
+    size the writer tasks: small table partitions are merged into one task,
+    and an oversized one (a backfill batch holding a third of all rows) is
+    split over many tasks instead of funnelling through one writer."""
+    return df.hint("rebalance", *by)
 
 
 def write_partitions(df: DataFrame, path: str, by: Sequence[str]) -> None:
