@@ -24,6 +24,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split oversized partitions of rebalanced (partitioned-table) writes.
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     # Partition replacement on rerun instead of whole-table overwrite.
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
