@@ -480,3 +480,21 @@ def data_quality_report(spark: SparkSession, feed_dir: str) -> DataFrame:
     report = data_quality_summary(spark, feed_dir)
     wh.publish(report, "data_quality_report")
     return wh.gold("data_quality_report")
+
+
+class StoredMart(retail.RetailMart):
+    """The layers of a built warehouse: bronze and silver tables as written,
+    dimensions and fact as last published.  Operators and reports that take
+    a ``RetailMart`` then read stored tables instead of rebuilding them."""
+
+    def __init__(self, wh: Warehouse):
+        super().__init__(wh.bronze("customer_snapshots"), wh.bronze("product_snapshots"),
+                         wh.bronze("order_lines"))
+        self.warehouse = wh
+        self.silver_customers = wh.silver_customers()
+        self.silver_products = wh.silver_products()
+        self.silver_orders = wh.silver_orders()
+        self.dim_customer = wh.gold("dim_customer")
+        self.dim_product = wh.gold("dim_product")
+        self.dim_date = wh.gold("dim_date")
+        self.fact_orders = wh.gold("fact_orders")

@@ -117,3 +117,15 @@ def test_csv_delivery_lands_as_text_and_reruns_replace(spark, scratch):
     got = sorted(rows(wh.bronze("order_lines")), key=str)
     assert got == sorted([("536365", " 85123a ", "6", "12/1/2025 8:26", "17850", dt.date(2026, 1, 2), 14),
                           ("C536379", "D", "n/a", "12/1/2025 9:41", None, dt.date(2026, 1, 2), 14)], key=str)
+
+
+def test_stored_mart_answers_like_the_lazy_one(spark, scratch):
+    from martkit.operators import analytics
+    from martkit.plans.retail import RetailMart
+    feed_dir = _feeds(spark, os.path.join(scratch, "feeds"))
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    jobs.run_mart(spark, feed_dir, wh)
+    stored, lazy = jobs.StoredMart(wh), RetailMart.from_feeds(spark, feed_dir)
+    a = sorted(rows(analytics.revenue_by_country(stored.fact_orders, stored.dim_customer)))
+    b = sorted(rows(analytics.revenue_by_country(lazy.fact_orders, lazy.dim_customer)))
+    assert a == b and a
