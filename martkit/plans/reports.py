@@ -119,15 +119,13 @@ def lookup_order_lines(spark: SparkSession, feed_dir: str,
 
     ``invoices``/``codes`` are value lists or one-column DataFrames; values
     compare trimmed (codes also upper-cased); nulls never match.  Without
-    ``invoices``, drills into the invoices that break the (invoice, code)
-    grain even after removing exact repeats.
+    ``invoices``, drills into the invoices holding a line with an
+    unparseable quantity or invoice time: every raw line of those invoices,
+    as delivered, for fixing upstream.
     """
     orders = read_feed(spark, feed_dir, "order_lines")
     if invoices is None:
-        viol = profiling.grain_violations(
-            orders, ["InvoiceNo", "StockCode"],
-            ["InvoiceNo", "StockCode", "Quantity", "InvoiceDate", "CustomerID"])
-        invoices = viol.filter(F.col("distinct_rows") >= 2).select("invoice_no")
+        invoices = quality.quarantine_orders(orders).select("InvoiceNo")
     inv = _key_frame(spark, invoices, trim_spaces, "_inv")
     out = orders.withColumn("_inv", trim_spaces("InvoiceNo")).join(inv, "_inv", "left_semi")
     if codes is not None:
