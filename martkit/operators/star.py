@@ -48,7 +48,9 @@ def lookup_required(fact: DataFrame, fact_key: str, dim: DataFrame, dim_key: str
 
 
 def build_fact_orders(silver_orders: DataFrame, dim_product: DataFrame,
-                      dim_customer: DataFrame, hot_codes=None) -> DataFrame:
+                      dim_customer: DataFrame, hot_codes=None,
+                      broadcast_products: bool | None = None,
+                      broadcast_customers: bool | None = None) -> DataFrame:
     """Resolve silver lines against the current product and customer.
 
     * product: inner match on the current ``stock_code`` (others dropped);
@@ -58,8 +60,10 @@ def build_fact_orders(silver_orders: DataFrame, dim_product: DataFrame,
       row there and the key is computed directly instead of joined.
 
     Each current dimension is broadcast when a bounded count shows it small
-    (``joins.fits_broadcast``): the lines are then never shuffled for the
-    lookups, and skew cannot arise.  A larger dimension is joined by
+    (``joins.fits_broadcast``; callers that know a bound, such as the row
+    count of the snapshot feed a dimension is built from, pass
+    ``broadcast_products`` / ``broadcast_customers``): the lines are then
+    never shuffled for the lookups, and skew cannot arise.  A larger dimension is joined by
     shuffle: hot product codes are salted (``hot_codes``: a list, or a
     callable returning one, by default ``joins.hot_keys`` over the lines),
     and null customer IDs are spread so guest sales do not gather in one
@@ -79,7 +83,11 @@ def build_fact_orders(silver_orders: DataFrame, dim_product: DataFrame,
         F.col("Quantity").alias("quantity"),
         F.col("is_cancellation"),
     )
-    if fits_broadcast(products):
+    if broadcast_products is None:
+        broadcast_products = fits_broadcast(products)
+    if broadcast_customers is None:
+        broadcast_customers = fits_broadcast(customers)
+    if broadcast_products:
         p = products.withColumnRenamed("stock_code", "_code")
         with_product = lines.join(F.broadcast(p), lines["StockCode"] == p["_code"], "inner") \
             .drop("_code")
@@ -90,7 +98,7 @@ def build_fact_orders(silver_orders: DataFrame, dim_product: DataFrame,
             hot_codes = hot_keys(silver_orders, "StockCode")
         with_product = salted_join(lines, "StockCode", products, "stock_code", hot_codes,
                                    salt_source=["order_key"])
-    if fits_broadcast(customers):
+    if broadcast_customers:
         c = customers.withColumnRenamed("customer_key", "_ckey")
         with_customer = with_product.join(
             F.broadcast(c), with_product["CustomerID"] == c["customer_id"], "left") \

@@ -115,8 +115,13 @@ class RetailMart:
 
     @cached_property
     def fact_orders(self) -> DataFrame:
-        return star.build_fact_orders(self.silver_orders, self.dim_product, self.dim_customer,
-                                      hot_codes=lambda: self.hot_codes)
+        # A dimension has at most as many current rows as its feed has rows,
+        # and a Parquet feed's row count comes from file metadata.
+        return star.build_fact_orders(
+            self.silver_orders, self.dim_product, self.dim_customer,
+            hot_codes=lambda: self.hot_codes,
+            broadcast_products=joins.fits_broadcast(self.bronze_products) or None,
+            broadcast_customers=joins.fits_broadcast(self.bronze_customers) or None)
 
     @cached_property
     def fact_orders_point_in_time(self) -> DataFrame:
