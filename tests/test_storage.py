@@ -129,3 +129,15 @@ def test_stored_mart_answers_like_the_lazy_one(spark, scratch):
     a = sorted(rows(analytics.revenue_by_country(stored.fact_orders, stored.dim_customer)))
     b = sorted(rows(analytics.revenue_by_country(lazy.fact_orders, lazy.dim_customer)))
     assert a == b and a
+
+
+def test_failed_build_leaves_readers_on_the_last_published_one(spark, scratch):
+    import pytest
+
+    root = os.path.join(scratch, "gold")
+    publish_table(spark.range(3), root, "t")
+    failing = spark.range(10).select(
+        F.when(F.col("id") == 7, F.raise_error(F.lit("stop"))).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception):
+        publish_table(failing, root, "t")
+    assert sorted(r[0] for r in read_published(spark, root, "t").collect()) == [0, 1, 2]
