@@ -335,3 +335,28 @@ def repeat_purchase_rate(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
         F.count_if(F.col("_months") >= 2).cast("bigint").alias("repeat_customers"))
     pct = F.round(F.col("repeat_customers") * F.lit(100.0) / F.col("customers"), 2).cast("double")
     return out.select("country", "customers", "repeat_customers", pct.alias("repeat_pct"))
+
+
+def basket_size_profile(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Invoices per current customer country by basket size (distinct
+    products on the invoice: 1, 2-4, 5-9, 10-19, 20+), with lines and net
+    revenue.  Two partial-aggregated levels (invoice and product, then
+    invoice) count distinct products without expanding rows."""
+    per_product = (fact.filter(F.col("invoice_no").isNotNull())
+                   .groupBy("invoice_no", "customer_key", "product_key")
+                   .agg(F.count(F.lit(1)).alias("_lines"), exact_sum("revenue").alias("_rev")))
+    per_invoice = per_product.groupBy("invoice_no", "customer_key").agg(
+        F.count(F.lit(1)).alias("_products"), F.sum("_lines").alias("_lines"),
+        F.sum("_rev").alias("_rev"))
+    n = F.col("_products")
+    band = (F.when(n == 1, F.lit("1")).when(n < 5, F.lit("2-4")).when(n < 10, F.lit("5-9"))
+            .when(n < 20, F.lit("10-19")).otherwise(F.lit("20+")))
+    countries = dim_customer.filter(F.col("is_current")).select(
+        F.col("customer_key").alias("_ck"), "country")
+    joined = salted_join(per_invoice, "customer_key", countries, "_ck", [UNKNOWN_KEY],
+                         salt_source=["invoice_no", "customer_key"])
+    out = joined.groupBy("country", band.alias("basket_size")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("invoices"),
+        F.sum("_lines").cast("bigint").alias("lines"),
+        cents(F.sum("_rev")).alias("net_revenue"))
+    return out

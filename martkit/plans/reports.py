@@ -424,3 +424,9 @@ def repeat_purchase_rate(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Share of customers ordering in two or more months, per country."""
     m = _mart(spark, feed_dir)
     return analytics.repeat_purchase_rate(m.fact_orders, m.dim_customer)
+
+
+def basket_size_profile(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Invoices per country by number of distinct products."""
+    m = _mart(spark, feed_dir)
+    return analytics.basket_size_profile(m.fact_orders, m.dim_customer)
