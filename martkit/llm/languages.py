@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 WORD = regex.compile(r"\p{L}+")
 UNKNOWN = "und"
 LONGEST = 5  # characters in the longest n-gram
-REMEMBERED = 400_000  # unseen words a task remembers the scores of
+REMEMBERED = 1_000_000  # unseen words a task remembers the scores of
 
 
 def word_grams(word: str, n: int) -> list[str]:
@@ -31,6 +31,14 @@ class Model:
         at = {lang: i for i, lang in enumerate(languages)}
         self.words = self._table(words, at)
         self.grams = [self._table(grams[grams.item.str.len() == n], at) for n in range(1, LONGEST + 1)]
+        self.scored: _Scored | None = None
+
+    def scores(self, words: list[str]) -> np.ndarray:
+        """One row per word.  Scores are remembered as long as the model lives."""
+        if self.scored is None or len(self.scored) > REMEMBERED:
+            self.scored = _Scored(self)
+        rows = np.fromiter(map(self.scored.__getitem__, words), np.int64, len(words))
+        return self.scored.scores[rows]
 
     def _table(self, counts: pd.DataFrame, at: dict[str, int]) -> dict[str, np.ndarray]:
         items = counts.item.unique()
@@ -116,7 +124,6 @@ def identify(df: DataFrame, text: Column, model: Model | None) -> DataFrame:
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        scored = None
         for texts in batches:
             found = []
             for t in texts:
@@ -124,10 +131,7 @@ def identify(df: DataFrame, text: Column, model: Model | None) -> DataFrame:
                 if not words:
                     found.append((UNKNOWN, 0.0))
                     continue
-                if scored is None or len(scored) > REMEMBERED:
-                    scored = _Scored(shared.value)
-                rows = np.fromiter(map(scored.__getitem__, words), np.int64, len(words))
-                likely = scored.scores[rows].sum(axis=0)
+                likely = shared.value.scores(words).sum(axis=0)
                 best = int(likely.argmax())
                 found.append((shared.value.languages[best], float(1 / np.exp(likely - likely[best]).sum())))
             yield pd.DataFrame(found, columns=["lang_pred", "score"])

@@ -83,6 +83,9 @@ def mix(df: DataFrame, text: Column, source: Column, row: Column, weights: list[
                .withColumn("upto", F.sum("size").over(inside) + F.lit(last[1]))
                .where("upto <= budget").agg(F.max("time")).first()[0])
         cut = last[0] / ranges if cut is None else cut
+    # At time 1 every target is met.  What a source with few long documents
+    # leaves of the budget is not for the others to take beyond theirs.
+    cut = min(cut, 1.0)
     half = F.col("size") / F.col("target") / 2
     taken = F.when(F.col("size") > 0, F.col("size") * F.size(F.filter(times, lambda t: t - half <= F.lit(cut)))).otherwise(0)
     return queued.select("own.*", "size", "source_size", "target", taken.cast("long").alias("taken"))

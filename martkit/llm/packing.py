@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -13,30 +14,33 @@ from pyspark.sql import functions as F
 
 from martkit.llm.stored import stored
 
-REMEMBERED = 1_000_000  # words a task remembers the ids of
+REMEMBERED = 1_500_000  # words a task remembers the ids of
 GROUP_PIECES = 8_000  # pieces that are packed together
 
 
 class WordIds(dict):
-    """Token ids by word.  White space never joins or changes tokens in the
-    vocabularies this serves, so a text's ids are those of its words in turn."""
+    """Token ids by word, as bytes.  White space never joins or changes tokens in
+    the vocabularies this serves, so a text's ids are those of its words in turn."""
 
     def __init__(self, file: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(file)
 
-    def __missing__(self, word: str) -> list[int]:
-        ids = self[word] = self.tokenizer.encode(word, add_special_tokens=False).ids
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         return ids
 
     def encode(self, text: str) -> np.ndarray:
         if len(self) > REMEMBERED:
             self.clear()
-        ids: list[int] = []
-        for found in map(self.__getitem__, text.split()):
-            ids += found
-        return np.array(ids, "<u4")
+        return np.frombuffer(b"".join(map(self.__getitem__, text.split())), "<u4")
+
+
+@lru_cache(maxsize=1)
+def _word_ids(file: str) -> WordIds:
+    """Kept from task to task: most of the work is the first sight of a word."""
+    return WordIds(file)
 
 
 def token_pieces(df: DataFrame, text: Column, keep: list[str], tokenizer: str, max_tokens: int, end_id: int = 0) -> DataFrame:
@@ -50,7 +54,7 @@ def token_pieces(df: DataFrame, text: Column, keep: list[str], tokenizer: str, m
 
     @F.pandas_udf("array<struct<piece:int,start:long,length:long,ids_crc32:long>>")
     def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        words = WordIds(SparkFiles.get(name))
+        words = _word_ids(SparkFiles.get(name))
         for texts in batches:
             found = []
             for t in texts:

@@ -89,22 +89,23 @@ def select_quality(df: DataFrame, text: Column, row_id: str, labels: DataFrame,
 
     Returns the columns ``keep`` (default: all) with log_weight and drawn_by.
     ``labels`` has ``row_id`` and good (boolean) for some rows.  The target
-    model learns from about ``max_labelled`` good ones at most, drawn by hash;
-    the other model from every row.  How many rows to draw follows from the
-    labels: as many as are likelier good text than the weakest five in a
-    thousand of the labelled good rows.
+    model learns from half of the good ones, about ``max_labelled`` at most, drawn
+    by hash; the other model from every row.  How many rows to draw follows
+    from the other half, which the model has not seen: as many as are likelier
+    good text than the weakest five in a thousand of those.
 
     Text that is null or has no word is rejected.  Null labels and labels of
     unknown rows are ignored; without a good one nothing can be told apart and
     all rows with words stay.  Columns with the added names are replaced."""
     good = labels.where("good").select(F.col(row_id).alias("_good")).distinct()
-    share = max_labelled / max(max_labelled, good.count())
-    known = good.where(F.xxhash64("_good").cast("double") <= F.lit((share * 2 - 1) * 2.0 ** 63))
+    share = min(0.5, max_labelled / max(1, good.count()))
+    seen = F.xxhash64("_good").cast("double") <= F.lit((share * 2 - 1) * 2.0 ** 63)
+    known, unseen = good.where(seen), good.where(~seen)
     target = df.join(F.broadcast(known), df[row_id] == known["_good"]).select(text)  # bounded by max_labelled
     own = [c for c in (keep or df.columns) if c not in ("log_weight", "drawn_by")]
     scored = stored(importance(df, text, target).select(
         F.struct(*own).alias("own"), F.col(row_id).alias("row"), "log_weight"), "quality")
-    weakest = (scored.select("row", "log_weight").join(good, F.col("row") == F.col("_good"))
+    weakest = (scored.select("row", "log_weight").join(unseen, F.col("row") == F.col("_good"))
                .approxQuantile("log_weight", [0.005], 0.0005))
     wanted = scored.where(F.col("log_weight") >= (weakest[0] if weakest else float("-inf"))).count()
     return gumbel_top(scored, "log_weight", F.col("row"), wanted).select("own.*", "log_weight", "drawn_by")
