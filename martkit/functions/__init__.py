@@ -15,7 +15,7 @@ from martkit.functions.parse import (
 )
 from martkit.functions.keys import surrogate_key
 from martkit.functions.calendar import date_key, calendar_attributes
-from martkit.functions.money import exact_sum, to_money, round_mean
+from martkit.functions.money import amount, cents
 
 __all__ = [
     "trim_spaces",
@@ -30,7 +30,6 @@ __all__ = [
     "surrogate_key",
     "date_key",
     "calendar_attributes",
-    "exact_sum",
-    "to_money",
-    "round_mean",
+    "amount",
+    "cents",
 ]

@@ -15,13 +15,13 @@ from martkit.functions.text import trim_spaces
 
 # Invoice times are delivered as month/day/four-digit-year hour:minute.
 INVOICE_TIME_FORMAT = "M/d/yyyy H:mm"
-INVOICE_TIME_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}$"
+INVOICE_TIME_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}\z"
 
 # An integer: optional sign and ASCII digits, surrounded by optional spaces.
-INT_PATTERN = r"^ *[+-]?[0-9]+ *$"
+INT_PATTERN = r"^ *[+-]?[0-9]+ *\z"
 
 # A decimal number: optional sign, digits, optional fraction and exponent.
-DOUBLE_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DOUBLE_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martkit.functions.money import exact_sum, cents
+from martkit.functions.money import amount, cents
 from martkit.operators.joins import salted_join
 
 UNKNOWN_KEY = -1
@@ -47,7 +47,7 @@ def approx_top_countries_by_customers(dim_customer: DataFrame, k: int = 10,
 
 def revenue_by_country(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Net revenue per current customer country, Unknown included."""
-    per_key = fact.groupBy("customer_key").agg(exact_sum("revenue").alias("_rev"))
+    per_key = fact.groupBy("customer_key").agg(F.sum("revenue").alias("_rev"))
     cur = dim_customer.filter(F.col("is_current")).select("customer_key", "country")
     joined = per_key.join(cur, "customer_key", "inner")
     out = joined.groupBy("country").agg(cents(F.sum("_rev")).alias("total_revenue"))
@@ -57,8 +57,7 @@ def revenue_by_country(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
 def price_vs_sales_volume(fact: DataFrame) -> DataFrame:
     """Mean unit price and net quantity per product key in the fact."""
     return fact.groupBy("product_key").agg(
-        F.round(F.avg(F.col("unit_price").cast("decimal(38,12)")), 6).cast("double")
-        .alias("avg_unit_price"),
+        F.avg("unit_price").alias("avg_unit_price"),
         F.sum("quantity").cast("bigint").alias("sales_volume"),
     )
 
@@ -112,7 +111,7 @@ def revenue_by_month(fact: DataFrame, dim_date: DataFrame | None = None) -> Data
     """
     per_day = (fact.filter(F.col("date_key").isNotNull())
                .groupBy("date_key", "invoice_no")
-               .agg(exact_sum("revenue").alias("_rev"),
+               .agg(F.sum("revenue").alias("_rev"),
                     F.sum("quantity").alias("_qty"),
                     F.count(F.lit(1)).alias("_lines"),
                     F.count_if(F.col("is_cancellation")).alias("_canc")))
@@ -123,7 +122,7 @@ def revenue_by_month(fact: DataFrame, dim_date: DataFrame | None = None) -> Data
         dates = dim_date.select("date_key", "year", "month")
         joined = per_day.join(dates, "date_key", "inner")
     out = joined.groupBy("year", "month").agg(
-        cents(F.sum("_rev")).alias("net_revenue"),
+        amount(F.sum("_rev")).alias("net_revenue"),
         F.sum("_qty").cast("bigint").alias("net_quantity"),
         F.sum("_lines").cast("bigint").alias("order_lines"),
         F.count_distinct("invoice_no").cast("bigint").alias("invoices"),
@@ -137,7 +136,7 @@ def revenue_by_month(fact: DataFrame, dim_date: DataFrame | None = None) -> Data
 def top_products_by_revenue(fact: DataFrame, dim_product: DataFrame, k: int = 10) -> DataFrame:
     """The k product keys with the highest net revenue."""
     per_key = fact.groupBy("product_key").agg(
-        cents(exact_sum("revenue")).alias("net_revenue"),
+        amount(F.sum("revenue")).alias("net_revenue"),
         F.sum("quantity").cast("bigint").alias("net_quantity"))
     ranked = per_key.filter(F.col("net_revenue").isNotNull()).join(
         dim_product.select("product_key", "stock_code", "description"), "product_key", "inner")
@@ -151,7 +150,7 @@ def invoice_totals(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
                .groupBy("invoice_no", "customer_key", "is_cancellation")
                .agg(F.count(F.lit(1)).alias("lines"),
                     F.sum("quantity").cast("bigint").alias("net_quantity"),
-                    cents(exact_sum("revenue")).alias("net_revenue")))
+                    amount(F.sum("revenue")).alias("net_revenue")))
     countries = dim_customer.select(F.col("customer_key").alias("_ck"), "country")
     # The Unknown member holds every guest sale: salt it so its invoices
     # spread over many tasks.
@@ -192,7 +191,7 @@ def sort_rows(df: DataFrame, by: list[Column]) -> DataFrame:
 def summarize(df: DataFrame, by: list[str], sums: list[str] = (), means: list[str] = (),
               distincts: list[str] = ()) -> DataFrame:
     """Grouped exact sums (money-safe), means and exact distinct counts."""
-    aggs = ([exact_sum(c).alias(f"sum_{c}") for c in sums]
+    aggs = ([F.sum(c).alias(f"sum_{c}") for c in sums]
             + [F.avg(c).alias(f"avg_{c}") for c in means]
             + [F.count_distinct(c).alias(f"distinct_{c}") for c in distincts])
     return df.groupBy(*by).agg(*aggs)
@@ -206,10 +205,10 @@ def top_customers_by_revenue(fact: DataFrame, dim_customer: DataFrame, k: int =
     so the join sees one row per customer."""
     per_inv = (fact.filter(F.col("customer_key") != UNKNOWN_KEY)
                .groupBy("customer_key", "invoice_no")
-               .agg(exact_sum("revenue").alias("_rev"), F.sum("quantity").alias("_qty"),
+               .agg(F.sum("revenue").alias("_rev"), F.sum("quantity").alias("_qty"),
                     F.count(F.lit(1)).alias("_lines")))
     per_cust = per_inv.groupBy("customer_key").agg(
-        cents(F.sum("_rev")).alias("net_revenue"),
+        amount(F.sum("_rev")).alias("net_revenue"),
         F.sum("_qty").cast("bigint").alias("net_quantity"),
         F.count("invoice_no").cast("bigint").alias("invoices"),
         F.sum("_lines").cast("bigint").alias("lines"))
@@ -225,14 +224,14 @@ def cancellation_rate_by_country(fact: DataFrame, dim_customer: DataFrame) -> Da
     canc = F.coalesce(F.col("is_cancellation"), F.lit(False))
     per_key = fact.groupBy("customer_key").agg(
         F.count(F.lit(1)).alias("_lines"), F.count_if(canc).alias("_canc"),
-        exact_sum(F.when(canc, F.col("revenue"))).alias("_crev"),
-        exact_sum("revenue").alias("_rev"))
+        F.sum(F.when(canc, F.col("revenue"))).alias("_crev"),
+        F.sum("revenue").alias("_rev"))
     cur = dim_customer.filter(F.col("is_current")).select("customer_key", "country")
     per_country = per_key.join(cur, "customer_key", "inner").groupBy("country").agg(
         F.sum("_lines").cast("bigint").alias("lines"),
         F.sum("_canc").cast("bigint").alias("cancellation_lines"),
-        cents(F.sum("_crev")).alias("cancelled_revenue"),
-        cents(F.sum("_rev")).alias("net_revenue"))
+        amount(F.sum("_crev")).alias("cancelled_revenue"),
+        amount(F.sum("_rev")).alias("net_revenue"))
     pct = F.round(F.col("cancellation_lines") * F.lit(100.0) / F.col("lines"), 2).cast("double")
     return per_country.select("country", "lines", "cancellation_lines",
                               pct.alias("cancellation_line_pct"), "cancelled_revenue",
@@ -259,11 +258,11 @@ def customer_first_order(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
     Reduced per (customer, invoice) and per customer before the join."""
     per_inv = (fact.filter(F.col("customer_key") != UNKNOWN_KEY)
                .groupBy("customer_key", "invoice_no")
-               .agg(F.min("date_key").alias("_first"), exact_sum("revenue").alias("_rev"),
+               .agg(F.min("date_key").alias("_first"), F.sum("revenue").alias("_rev"),
                     F.count(F.lit(1)).alias("_lines")))
     per_cust = per_inv.groupBy("customer_key").agg(
         F.min("_first").alias("_first"), F.count("invoice_no").cast("bigint").alias("invoices"),
-        F.sum("_lines").cast("bigint").alias("lines"), cents(F.sum("_rev")).alias("net_revenue"))
+        F.sum("_lines").cast("bigint").alias("lines"), amount(F.sum("_rev")).alias("net_revenue"))
     cur = dim_customer.filter(F.col("is_current")).select("customer_key", "customer_id", "country")
     first = F.to_date(F.col("_first").cast("string"), "yyyyMMdd")
     return per_cust.join(cur, "customer_key", "inner").select(
@@ -281,12 +280,12 @@ def stock_turnover_by_month(fact_point_in_time: DataFrame, dim_product: DataFram
                .groupBy("product_key", "year", "month")
                .agg(F.sum(F.col("unit_price").cast("decimal(38,12)")).alias("_psum"),
                     F.count("unit_price").alias("_pn"), F.sum("quantity").alias("_qty"),
-                    F.count(F.lit(1)).alias("_lines"), exact_sum("revenue").alias("_rev")))
+                    F.count(F.lit(1)).alias("_lines"), F.sum("revenue").alias("_rev")))
     codes = dim_product.select("product_key", "stock_code")
     per_code = per_key.join(codes, "product_key", "inner").groupBy("stock_code", "year", "month").agg(
         F.round(F.sum("_psum") / F.sum("_pn"), 6).cast("double").alias("avg_unit_price"),
         F.sum("_qty").cast("bigint").alias("net_quantity"),
-        F.sum("_lines").cast("bigint").alias("lines"), cents(F.sum("_rev")).alias("net_revenue"))
+        F.sum("_lines").cast("bigint").alias("lines"), amount(F.sum("_rev")).alias("net_revenue"))
     return per_code.select("stock_code", F.col("year").cast("int"), F.col("month").cast("int"),
                            "avg_unit_price", "net_quantity", "lines", "net_revenue")
 
@@ -298,7 +297,7 @@ def _customer_months(fact: DataFrame) -> DataFrame:
              + ((F.col("date_key") / 100).cast("int") % 100) - 1)
     return (fact.filter((F.col("customer_key") != UNKNOWN_KEY) & F.col("date_key").isNotNull())
             .groupBy("customer_key", month.alias("_m"))
-            .agg(F.count(F.lit(1)).alias("_lines"), exact_sum("revenue").alias("_rev")))
+            .agg(F.count(F.lit(1)).alias("_lines"), F.sum("revenue").alias("_rev")))
 
 
 def _month_label(m: Column) -> Column:
@@ -317,7 +316,7 @@ def cohort_revenue_by_month(fact: DataFrame) -> DataFrame:
     out = with_cohort.groupBy("_c", "_m").agg(
         F.count(F.lit(1)).cast("bigint").alias("customers"),
         F.sum("_lines").cast("bigint").alias("lines"),
-        cents(F.sum("_rev")).alias("net_revenue"))
+        amount(F.sum("_rev")).alias("net_revenue"))
     return out.select(_month_label(F.col("_c")).alias("cohort_month"),
                       _month_label(F.col("_m")).alias("order_month"),
                       (F.col("_m") - F.col("_c")).cast("int").alias("months_since_first"),
@@ -344,7 +343,7 @@ def basket_size_profile(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
     invoice) count distinct products without expanding rows."""
     per_product = (fact.filter(F.col("invoice_no").isNotNull())
                    .groupBy("invoice_no", "customer_key", "product_key")
-                   .agg(F.count(F.lit(1)).alias("_lines"), exact_sum("revenue").alias("_rev")))
+                   .agg(F.count(F.lit(1)).alias("_lines"), F.sum("revenue").alias("_rev")))
     per_invoice = per_product.groupBy("invoice_no", "customer_key").agg(
         F.count(F.lit(1)).alias("_products"), F.sum("_lines").alias("_lines"),
         F.sum("_rev").alias("_rev"))
@@ -358,5 +357,5 @@ def basket_size_profile(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
     out = joined.groupBy("country", band.alias("basket_size")).agg(
         F.count(F.lit(1)).cast("bigint").alias("invoices"),
         F.sum("_lines").cast("bigint").alias("lines"),
-        cents(F.sum("_rev")).alias("net_revenue"))
+        amount(F.sum("_rev")).alias("net_revenue"))
     return out

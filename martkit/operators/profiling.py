@@ -62,9 +62,11 @@ def _unpivot(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def key_cardinality(df: DataFrame, table_name: str, keys: Sequence[str]) -> DataFrame:
     """Rows against distinct raw key values (null counts as one value)."""
     per_value = _unpivot(df, keys).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
-    out = per_value.groupBy("column_name").agg(
+    counted = per_value.groupBy("column_name").agg(
         F.sum("_n").alias("row_count"), F.count(F.lit(1)).alias("distinct_keys"),
         F.sum(F.when(F.col("value").isNull(), F.col("_n")).otherwise(0)).alias("null_rows"))
+    names = df.sparkSession.createDataFrame([(k,) for k in keys], "column_name string")
+    out = names.join(counted, "column_name", "left").fillna(0)  # an empty feed has no keys, but a row for each
     return out.select(F.lit(table_name).alias("table_name"),
                       F.col("column_name").alias("key_column"),
                       F.col("row_count").cast("bigint"), F.col("distinct_keys").cast("bigint"),
@@ -249,7 +251,7 @@ def price_stats(silver_products: DataFrame) -> DataFrame:
             .groupBy("StockCode", "ingestion_date")
             .agg(F.count_distinct("UnitPrice").cast("bigint").alias("distinct_prices"),
                  F.min("UnitPrice").alias("min_price"), F.max("UnitPrice").alias("max_price"),
-                 F.avg(F.col("UnitPrice").cast("decimal(38,12)")).alias("_mean"),
+                 F.avg("UnitPrice").alias("mean_price"),
                  F.count(F.lit(1)).cast("bigint").alias("row_count")))
 
 
@@ -266,8 +268,7 @@ def price_resolution_candidates(silver_products: DataFrame) -> DataFrame:
     """Min, max and mean price for each ambiguous (code, snapshot)."""
     s = price_stats(silver_products).filter(F.col("distinct_prices") > 1)
     return s.select(F.col("StockCode").alias("stock_code"), "ingestion_date", "distinct_prices",
-                    "min_price", "max_price",
-                    F.round(F.col("_mean"), 6).cast("double").alias("mean_price"), "row_count")
+                    "min_price", "max_price", "mean_price", "row_count")
 
 
 def rows_with_n_values(silver_products: DataFrame, n: int = 2) -> DataFrame:

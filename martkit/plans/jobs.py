@@ -17,6 +17,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -28,7 +29,7 @@ from martkit.sources.feeds import (
     BATCH_COLUMNS, FEED_SCHEMAS, read_feed, read_raw_csv, select_batches, stamp_ingestion,
 )
 from martkit.sources.tables import (
-    publish_table, read_partitioned, read_published, rewrite_partitioned, write_partitions,
+    if_exists, publish_table, read_partitioned, replace_partitions, read_published, rewrite_partitioned, write_partitions,
 )
 
 log = logging.getLogger("martkit.jobs")
@@ -45,22 +46,22 @@ QUARANTINE_PRODUCTS_SCHEMA = StructType(
 class _Rows:
     """Row count observed while a DataFrame is written (no extra pass)."""
 
-    def __init__(self, obs: Observation):
-        self._obs = obs
+    def __init__(self, obs: Observation, df: DataFrame):
+        self._obs, self._df = obs, df
 
     @property
     def get(self) -> dict:
         try:
             return self._obs.get
-        except Exception:
-            # An empty input can finish with no partitions at all, in which
-            # case Spark reports no metric row: nothing was written.
-            return {"rows": 0}
+        except Py4JJavaError:
+            # Spark drops the observation from a plan that turns out to yield
+            # nothing, and then fails to read it: count the rows instead.
+            return {"rows": self._df.count()}
 
 
 def _count(df: DataFrame, name: str) -> tuple[DataFrame, _Rows]:
     obs = Observation(name)
-    return df.observe(obs, F.count(F.lit(1)).alias("rows")), _Rows(obs)
+    return df.observe(obs, F.count(F.lit(1)).alias("rows")), _Rows(obs, df)
 
 
 class Warehouse:
@@ -189,9 +190,10 @@ def clean_customers_job(wh: Warehouse, dates: Iterable | None = None) -> dict:
 
 def clean_products_job(wh: Warehouse, dates: Iterable | None = None) -> dict:
     """Bronze -> silver products for the given snapshot dates (None = all)."""
-    src, seen = _count(select_batches(wh.bronze("product_snapshots"), dates), "products_read")
+    bronze = select_batches(wh.bronze("product_snapshots"), dates)
+    src, seen = _count(bronze, "products_read")
     out, kept = _count(conform.clean_products(src), "products_kept")
-    write_partitions(out, wh.path("silver_products"), ["ingestion_date"])
+    replace_partitions(out, wh.path("silver_products"), ["ingestion_date"], bronze)
     r, k = seen.get.get("rows", 0), kept.get.get("rows", 0)
     log.info("clean_products: read %d, kept %d, dropped %d", r, k, r - k)
     return {"rows_read": r, "rows_kept": k, "rows_dropped": r - k}
@@ -222,14 +224,13 @@ def clean_orders_incremental_job(wh: Warehouse, batch_date, batch_hour: int) ->
     only that batch's partition, so a rerun is idempotent."""
     batch = select_batches(wh.bronze("order_lines"), [(batch_date, batch_hour)],
                            ("ingestion_date", "ingestion_hour"))
-    try:
-        silver = wh.silver_orders()
-    except Exception:
+    silver = if_exists(wh.silver_orders)
+    if silver is None:
         silver = wh.spark.createDataFrame([], conform_silver_schema())
     cleaned = conform.clean_orders(batch).persist()
     try:
         rows = incremental_order_rows(cleaned, silver, batch_date, batch_hour)
-        write_partitions(rows, wh.path("silver_orders"), SILVER_ORDER_PARTITIONS)
+        replace_partitions(rows, wh.path("silver_orders"), SILVER_ORDER_PARTITIONS, batch)
     finally:
         cleaned.unpersist()
     d = F.lit(batch_date).cast("date")
@@ -245,7 +246,7 @@ def conform_silver_schema() -> str:
 def quarantine_orders_job(wh: Warehouse) -> DataFrame:
     """Write unparseable bronze order lines to the quarantine table."""
     rows, obs = _count(quality.quarantine_orders(wh.bronze("order_lines")), "quarantine_orders")
-    write_partitions(rows, wh.path("quarantine_orders"), ["ingestion_date"])
+    rewrite_partitioned(rows, wh.path("quarantine_orders"), ["ingestion_date"])
     log.info("quarantine_orders: %d rows", obs.get.get("rows", 0))
     return wh.read("quarantine_orders", QUARANTINE_ORDERS_SCHEMA)
 
@@ -254,7 +255,7 @@ def quarantine_products_job(wh: Warehouse) -> DataFrame:
     """Write unparseable bronze product rows to the quarantine table."""
     rows, obs = _count(quality.quarantine_products(wh.bronze("product_snapshots")),
                        "quarantine_products")
-    write_partitions(rows, wh.path("quarantine_products"), ["ingestion_date"])
+    rewrite_partitioned(rows, wh.path("quarantine_products"), ["ingestion_date"])
     log.info("quarantine_products: %d rows", obs.get.get("rows", 0))
     return wh.read("quarantine_products", QUARANTINE_PRODUCTS_SCHEMA)
 
@@ -477,7 +478,8 @@ def data_quality_report(spark: SparkSession, feed_dir: str) -> DataFrame:
     from martkit.plans.reports import data_quality_summary
 
     wh = Warehouse.fresh(spark, "data_quality_report")
-    report = data_quality_summary(spark, feed_dir)
+    run_mart(spark, feed_dir, wh)  # once, instead of once for every rule
+    report = data_quality_summary(spark, StoredMart(wh))
     wh.publish(report, "data_quality_report")
     return wh.gold("data_quality_report")
 

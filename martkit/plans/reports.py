@@ -2,7 +2,9 @@
 
 Each function takes a session and the folder holding the three landed feeds
 (``customer_snapshots``, ``product_snapshots``, ``order_lines`` as Parquet)
-and returns a lazy DataFrame over the whole feeds.
+and returns a lazy DataFrame over the whole feeds.  Instead of the folder, each
+also takes a mart: with a ``jobs.StoredMart`` a report reads the tables that a
+build has stored, and nothing is parsed or cleaned again.
 """
 
 from __future__ import annotations
@@ -21,8 +23,16 @@ from martkit.sources.feeds import read_feed
 FEEDS = ("customer_snapshots", "product_snapshots", "order_lines")
 
 
-def _mart(spark: SparkSession, feed_dir: str) -> RetailMart:
-    return RetailMart.from_feeds(spark, feed_dir)
+def _mart(spark: SparkSession, feed_dir: str | RetailMart) -> RetailMart:
+    return feed_dir if isinstance(feed_dir, RetailMart) else RetailMart.from_feeds(spark, feed_dir)
+
+
+def _feed(spark: SparkSession, feed_dir: str | RetailMart, name: str) -> DataFrame:
+    """A raw feed, from its folder or as a mart has landed it."""
+    if isinstance(feed_dir, RetailMart):
+        return {"customer_snapshots": feed_dir.bronze_customers, "product_snapshots": feed_dir.bronze_products,
+                "order_lines": feed_dir.bronze_orders}[name]
+    return read_feed(spark, feed_dir, name)
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -123,7 +133,7 @@ def lookup_order_lines(spark: SparkSession, feed_dir: str,
     unparseable quantity or invoice time: every raw line of those invoices,
     as delivered, for fixing upstream.
     """
-    orders = read_feed(spark, feed_dir, "order_lines")
+    orders = _feed(spark, feed_dir, "order_lines")
     if invoices is None:
         invoices = quality.quarantine_orders(orders).select("InvoiceNo")
     inv = _key_frame(spark, invoices, trim_spaces, "_inv")
@@ -148,13 +158,13 @@ def _key_frame(spark: SparkSession, values, norm, name: str) -> DataFrame:
 def profile_table(spark: SparkSession, feed_dir: str,
                   tables: Iterable[str] = FEEDS) -> DataFrame:
     """Column profile of each named raw feed."""
-    return _union([profiling.profile_table(read_feed(spark, feed_dir, t), t) for t in tables])
+    return _union([profiling.profile_table(_feed(spark, feed_dir, t), t) for t in tables])
 
 
 def approx_distinct_profile(spark: SparkSession, feed_dir: str,
                             tables: Iterable[str] = FEEDS) -> DataFrame:
     """Estimated distinct non-null values per column of each named feed."""
-    return _union([profiling.approx_distinct_profile(read_feed(spark, feed_dir, t), t)
+    return _union([profiling.approx_distinct_profile(_feed(spark, feed_dir, t), t)
                    for t in tables])
 
 
@@ -167,28 +177,28 @@ CANDIDATE_KEYS = {
 
 def key_cardinality(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Rows against distinct raw values of the feeds' candidate keys."""
-    return _union([profiling.key_cardinality(read_feed(spark, feed_dir, t), t, keys)
+    return _union([profiling.key_cardinality(_feed(spark, feed_dir, t), t, keys)
                    for t, keys in CANDIDATE_KEYS.items()])
 
 
 def distinct_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Distinct non-null raw values in each order feed column."""
-    return profiling.distinct_counts(read_feed(spark, feed_dir, "order_lines"))
+    return profiling.distinct_counts(_feed(spark, feed_dir, "order_lines"))
 
 
 def numeric_range(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Range and parse failures of order quantities and product prices."""
     return _union([
-        profiling.numeric_range(read_feed(spark, feed_dir, "order_lines"), "order_lines",
+        profiling.numeric_range(_feed(spark, feed_dir, "order_lines"), "order_lines",
                                 "Quantity", parse_int),
-        profiling.numeric_range(read_feed(spark, feed_dir, "product_snapshots"),
+        profiling.numeric_range(_feed(spark, feed_dir, "product_snapshots"),
                                 "product_snapshots", "UnitPrice", parse_double),
     ])
 
 
 def repeated_product_codes(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Codes on several rows of one snapshot, with descriptions and prices."""
-    return profiling.repeated_keys(read_feed(spark, feed_dir, "product_snapshots"),
+    return profiling.repeated_keys(_feed(spark, feed_dir, "product_snapshots"),
                                    "StockCode", "ingestion_date",
                                    {"Description": "descriptions", "UnitPrice": "prices"},
                                    "stock_code")
@@ -196,63 +206,63 @@ def repeated_product_codes(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def repeated_customer_ids(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Customer IDs on several rows of one snapshot, with their countries."""
-    return profiling.repeated_keys(read_feed(spark, feed_dir, "customer_snapshots"),
+    return profiling.repeated_keys(_feed(spark, feed_dir, "customer_snapshots"),
                                    "CustomerID", "ingestion_date", {"Country": "countries"},
                                    "customer_id")
 
 
 def case_profile(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Product rows by whether the description is entirely upper case."""
-    return profiling.case_profile(read_feed(spark, feed_dir, "product_snapshots"), "Description")
+    return profiling.case_profile(_feed(spark, feed_dir, "product_snapshots"), "Description")
 
 
 def non_uppercase_values(spark: SparkSession, feed_dir: str, k: int = 20) -> DataFrame:
     """The most frequent product descriptions that are not upper case."""
-    return profiling.non_uppercase_values(read_feed(spark, feed_dir, "product_snapshots"),
+    return profiling.non_uppercase_values(_feed(spark, feed_dir, "product_snapshots"),
                                           "Description", k)
 
 
 def key_case_flags(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Per code: upper-case description, another one, or both."""
-    return profiling.key_case_flags(read_feed(spark, feed_dir, "product_snapshots"),
+    return profiling.key_case_flags(_feed(spark, feed_dir, "product_snapshots"),
                                     "StockCode", "Description")
 
 
 def customers_per_country(spark: SparkSession, feed_dir: str, k: int = 10) -> DataFrame:
     """The most frequent raw country values in the customer feed."""
-    return profiling.value_frequencies(read_feed(spark, feed_dir, "customer_snapshots"),
+    return profiling.value_frequencies(_feed(spark, feed_dir, "customer_snapshots"),
                                        "Country", k, out="country")
 
 
 def cancellation_profile(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Cancellation and negative-quantity counts of the raw order feed."""
-    return profiling.cancellation_profile(read_feed(spark, feed_dir, "order_lines"))
+    return profiling.cancellation_profile(_feed(spark, feed_dir, "order_lines"))
 
 
 def adjustment_lines(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Non-positive, non-cancellation lines per code, by customer presence."""
-    return profiling.adjustment_lines(read_feed(spark, feed_dir, "order_lines"))
+    return profiling.adjustment_lines(_feed(spark, feed_dir, "order_lines"))
 
 
 def grain_violations(spark: SparkSession, feed_dir: str) -> DataFrame:
     """(invoice, code) pairs on several raw rows, before and after dedup."""
     return profiling.grain_violations(
-        read_feed(spark, feed_dir, "order_lines"), ["InvoiceNo", "StockCode"],
+        _feed(spark, feed_dir, "order_lines"), ["InvoiceNo", "StockCode"],
         ["InvoiceNo", "StockCode", "Quantity", "InvoiceDate", "CustomerID"])
 
 
 def orphan_lines_by_product(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Raw order lines whose normalised code matches no product code."""
-    orders = read_feed(spark, feed_dir, "order_lines")
-    products = read_feed(spark, feed_dir, "product_snapshots").select(
+    orders = _feed(spark, feed_dir, "order_lines")
+    products = _feed(spark, feed_dir, "product_snapshots").select(
         normalize_code("StockCode").alias("k"))
     return profiling.orphan_rows(orders, normalize_code("StockCode"), products, True)
 
 
 def orphan_lines_by_customer(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Raw order lines naming a customer absent from every snapshot."""
-    orders = read_feed(spark, feed_dir, "order_lines")
-    customers = read_feed(spark, feed_dir, "customer_snapshots").select(
+    orders = _feed(spark, feed_dir, "order_lines")
+    customers = _feed(spark, feed_dir, "customer_snapshots").select(
         trim_spaces("CustomerID").alias("k"))
     return profiling.orphan_rows(orders.filter(F.col("CustomerID").isNotNull()),
                                  trim_spaces("CustomerID"), customers, False)
@@ -261,18 +271,18 @@ def orphan_lines_by_customer(spark: SparkSession, feed_dir: str) -> DataFrame:
 def unmatched_stock_codes(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Raw order codes without an exact product match, and whether
     normalising would match them."""
-    return profiling.unmatched_codes(read_feed(spark, feed_dir, "order_lines"), "StockCode",
-                                     read_feed(spark, feed_dir, "product_snapshots"), "StockCode")
+    return profiling.unmatched_codes(_feed(spark, feed_dir, "order_lines"), "StockCode",
+                                     _feed(spark, feed_dir, "product_snapshots"), "StockCode")
 
 
 def denylist_hits(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Raw spellings of the operational description terms."""
-    return profiling.denylist_hits(read_feed(spark, feed_dir, "product_snapshots"), "Description")
+    return profiling.denylist_hits(_feed(spark, feed_dir, "product_snapshots"), "Description")
 
 
 def price_ambiguity_histogram(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Codes by number of distinct prices per snapshot, by cleaning stage."""
-    return profiling.price_ambiguity_histogram(read_feed(spark, feed_dir, "product_snapshots"))
+    return profiling.price_ambiguity_histogram(_feed(spark, feed_dir, "product_snapshots"))
 
 
 def price_spread(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -301,21 +311,21 @@ def ambiguity_impact(spark: SparkSession, feed_dir: str) -> DataFrame:
 def check_required_fields(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Raw order and product rows missing an invoice number or stock code."""
     return _union([
-        quality.missing_values(read_feed(spark, feed_dir, "order_lines"), "order_lines",
+        quality.missing_values(_feed(spark, feed_dir, "order_lines"), "order_lines",
                                ["InvoiceNo", "StockCode"]),
-        quality.missing_values(read_feed(spark, feed_dir, "product_snapshots"),
+        quality.missing_values(_feed(spark, feed_dir, "product_snapshots"),
                                "product_snapshots", ["StockCode"]),
     ])
 
 
 def quarantine_orders_rows(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Raw order lines whose quantity or time is present but unparseable."""
-    return quality.quarantine_orders(read_feed(spark, feed_dir, "order_lines"))
+    return quality.quarantine_orders(_feed(spark, feed_dir, "order_lines"))
 
 
 def quarantine_products_rows(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Raw product rows whose price is present but not a number."""
-    return quality.quarantine_products(read_feed(spark, feed_dir, "product_snapshots"))
+    return quality.quarantine_products(_feed(spark, feed_dir, "product_snapshots"))
 
 
 def check_one_current(spark: SparkSession, feed_dir: str) -> DataFrame:

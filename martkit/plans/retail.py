@@ -56,13 +56,10 @@ def merge_product_snapshot(dim_product: DataFrame, silver_products: DataFrame,
 class RetailMart:
     """Lazily built layers of the retail mart over three bronze DataFrames."""
 
-    def __init__(self, customers: DataFrame, products: DataFrame, orders: DataFrame,
-                 order_stats: DataFrame | None = None):
+    def __init__(self, customers: DataFrame, products: DataFrame, orders: DataFrame):
         self.bronze_customers = customers
         self.bronze_products = products
         self.bronze_orders = orders
-        # The order feed as stored, for cheap key statistics (no spreading).
-        self._order_stats = order_stats if order_stats is not None else orders
 
     @classmethod
     def from_feeds(cls, spark: SparkSession, feed_dir: str) -> "RetailMart":
@@ -70,8 +67,7 @@ class RetailMart:
         ensure_utc(spark)
         return cls(read_feed(spark, feed_dir, "customer_snapshots"),
                    read_feed(spark, feed_dir, "product_snapshots"),
-                   read_feed(spark, feed_dir, "order_lines"),
-                   order_stats=read_feed(spark, feed_dir, "order_lines", spread=False))
+                   read_feed(spark, feed_dir, "order_lines"))
 
     @property
     def spark(self) -> SparkSession:
@@ -111,7 +107,7 @@ class RetailMart:
         counted on the raw lines with the code normalised: de-duplication
         barely moves key shares, and this avoids a second de-duplication
         pass and any parsing beyond the code itself."""
-        return joins.hot_keys(self._order_stats, normalize_code("StockCode"))
+        return joins.hot_keys(self.bronze_orders, normalize_code("StockCode"))
 
     @cached_property
     def fact_orders(self) -> DataFrame:

@@ -40,33 +40,10 @@ BATCH_COLUMNS = {
 }
 
 
-# Feeds whose raw-text parsing dominates a job's cost (regular expressions
-# and timestamp parsing on every line); snapshot feeds are cheap to parse.
-SPREAD_FEEDS = ("order_lines",)
-
-
-def read_feed(spark: SparkSession, feed_dir: str, name: str,
-              spread: bool | None = None) -> DataFrame:
-    """A landed feed (``<feed_dir>/<name>.parquet``) with its declared schema.
-
-    Parsing raw text is the costly part of every job, and it runs in the scan
-    tasks.  A feed stored as a few large row groups yields fewer scan tasks
-    than the session has cores; with ``spread`` (default: the order feed)
-    such a feed is redistributed round-robin once so the parsing uses every
-    core.  A large feed already
-    has enough splits and is left as it is (the check reads only file
-    metadata).
-    """
+def read_feed(spark: SparkSession, feed_dir: str, name: str) -> DataFrame:
+    """A landed feed (``<feed_dir>/<name>.parquet``) with its declared schema."""
     ensure_utc(spark)
-    schema = FEED_SCHEMAS[name]
-    df = spark.read.schema(schema).parquet(f"{feed_dir.rstrip('/')}/{name}.parquet")
-    if spread is None:
-        spread = name in SPREAD_FEEDS
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+    return spark.read.schema(FEED_SCHEMAS[name]).parquet(f"{feed_dir.rstrip('/')}/{name}.parquet")
 
 
 def read_raw_csv(spark: SparkSession, path: str, columns: Iterable[str] | None = None,
@@ -86,7 +63,11 @@ def read_raw_csv(spark: SparkSession, path: str, columns: Iterable[str] | None =
 
 def stamp_ingestion(df: DataFrame, at: _dt.datetime | None = None,
                     hourly: bool = False) -> DataFrame:
-    """Add the delivery date (and hour, for hourly feeds)."""
+    """Add the delivery date (and hour, for hourly feeds), in UTC.  A time
+    without a zone is UTC, whatever zone this machine is in."""
+    ensure_utc(df.sparkSession)
+    if at is not None and at.tzinfo is None:
+        at = at.replace(tzinfo=_dt.timezone.utc)
     ts = F.lit(at).cast("timestamp") if at is not None else F.current_timestamp()
     out = df.withColumn("ingestion_date", F.to_date(ts))
     if hourly:

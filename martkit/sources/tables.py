@@ -15,8 +15,9 @@ Two write disciplines:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -50,6 +51,28 @@ def rewrite_partitioned(df: DataFrame, path: str, by: Sequence[str]) -> None:
      .partitionBy(*by).parquet(path))
 
 
+def replace_partitions(df: DataFrame, path: str, by: Sequence[str], processed: DataFrame) -> None:
+    """Replace the partitions named in ``processed``, also those for which
+    ``df`` has no row left; keep the others."""
+    write_partitions(df, path, by)
+    emptied = processed.select(*by).distinct().join(df.select(*by).distinct(), list(by), "left_anti").collect()
+    nothing = df.drop(*by).limit(0)
+    for row in emptied:  # one per delivery without a usable row
+        folder = "/".join(f"{c}={row[c]}" for c in by)
+        nothing.write.mode("overwrite").parquet(f"{path}/{folder}")
+
+
+def if_exists(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """The table that ``read`` opens, or None if its folder does not exist yet.
+    Any other fault is raised."""
+    try:
+        return read()
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_partitioned(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a partitioned table; columns come back in ``schema`` order."""
     reader = spark.read
@@ -77,9 +100,8 @@ def publish_table(df: DataFrame, root: str, name: str) -> str:
 
 def latest_build(spark: SparkSession, root: str, name: str) -> str | None:
     """Newest published build id of ``name`` (a one-value metadata read)."""
-    try:
-        commits = spark.read.parquet(f"{root}/{COMMITS}")
-    except Exception:
+    commits = if_exists(lambda: spark.read.parquet(f"{root}/{COMMITS}"))
+    if commits is None:
         return None
     row = commits.filter(F.col("table_name") == name).agg(F.max("build_id")).first()
     return row[0] if row else None

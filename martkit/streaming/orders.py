@@ -21,11 +21,11 @@ days are handled by a scheduled run of the same job.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 from martkit.operators import conform
 from martkit.session import ensure_utc
 from martkit.sources.feeds import FEED_SCHEMAS
+from martkit.sources.tables import if_exists
 
 PARTITIONS = ("ingestion_date", "ingestion_hour")
 SILVER_SCHEMA = ("InvoiceNo string, StockCode string, Quantity int, InvoiceDate timestamp, "
@@ -57,10 +57,8 @@ def stream_ingest_orders(spark: SparkSession, landing_dir: str, bronze_path: str
 def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
     """The silver order table, or an empty one before the first write."""
     empty = spark.createDataFrame([], SILVER_SCHEMA)
-    try:
-        return spark.read.schema(SILVER_SCHEMA).parquet(silver_path).select(*empty.columns)
-    except AnalysisException:
-        return empty
+    silver = if_exists(lambda: spark.read.schema(SILVER_SCHEMA).parquet(silver_path).select(*empty.columns))
+    return empty if silver is None else silver
 
 
 def new_silver_lines(cleaned: DataFrame, silver: DataFrame) -> DataFrame:
@@ -81,7 +79,7 @@ def stream_clean_orders(spark: SparkSession, landing_dir: str, silver_path: str,
         cleaned = conform.clean_orders(batch).persist()
         try:
             rows = new_silver_lines(cleaned, read_silver(batch.sparkSession, silver_path))
-            rows.write.mode("append").partitionBy(*PARTITIONS).parquet(silver_path)
+            rows.hint("rebalance", *PARTITIONS).write.mode("append").partitionBy(*PARTITIONS).parquet(silver_path)
         finally:
             cleaned.unpersist()
 

@@ -3,7 +3,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from martkit.plans import jobs
+from martkit.plans import jobs, reports
 from martkit.plans.jobs import Warehouse
 from martkit.sources.tables import publish_table, read_published
 from tests.helpers import rows, write_feeds
@@ -141,3 +141,42 @@ def test_failed_build_leaves_readers_on_the_last_published_one(spark, scratch):
     with pytest.raises(Exception):
         publish_table(failing, root, "t")
     assert sorted(r[0] for r in read_published(spark, root, "t").collect()) == [0, 1, 2]
+
+
+def test_corrected_deliveries_leave_no_old_rows(spark, scratch):
+    """A delivery is landed again with nothing left to keep or to report."""
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    bad = write_feeds(spark, os.path.join(scratch, "bad"), products=[("K7", "Teapot", "n/a", D1), ("K8", "Tray", "4", D2)],
+                      orders=[("70", "K7", "many", "1/5/2026 9:00", None, D1, 10)])
+    for feed in ("product_snapshots", "order_lines"):
+        jobs.land_feed(wh, bad, feed)
+    assert jobs.clean_products_job(wh)["rows_kept"] == 2
+    assert jobs.quarantine_products_job(wh).count() == jobs.quarantine_orders_job(wh).count() == 1
+    mended = write_feeds(spark, os.path.join(scratch, "mended"), products=[("K7", "damaged", "1", D1)],
+                         orders=[("70", "K7", "3", "1/5/2026 9:00", None, D1, 10)])
+    jobs.land_feed(wh, mended, "product_snapshots", [D1])
+    jobs.land_feed(wh, mended, "order_lines", [(D1, 10)])
+    assert jobs.clean_products_job(wh, [D1]) == {"rows_read": 1, "rows_kept": 0, "rows_dropped": 1}
+    assert rows(wh.silver_products().select("StockCode")) == [("K8",)]
+    assert jobs.quarantine_products_job(wh).count() == jobs.quarantine_orders_job(wh).count() == 0
+
+
+def test_a_batch_of_repeats_leaves_its_partition_empty(spark, scratch):
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    line = ("81", "K7", "3", "1/5/2026 9:00", None)
+    first = write_feeds(spark, os.path.join(scratch, "a"), orders=[(*line, D1, 10), ("82", *line[1:], D1, 11)])
+    jobs.land_feed(wh, first, "order_lines")
+    for hour in (10, 11):
+        jobs.clean_orders_incremental_job(wh, D1, hour)
+    again = write_feeds(spark, os.path.join(scratch, "b"), orders=[(*line, D1, 11)])
+    jobs.land_feed(wh, again, "order_lines", [(D1, 11)])
+    assert jobs.clean_orders_incremental_job(wh, D1, 11).count() == 0
+    assert rows(wh.silver_orders().select("InvoiceNo")) == [("81",)]
+
+
+def test_reports_read_a_built_mart(spark, scratch):
+    feed_dir = _feeds(spark, os.path.join(scratch, "feeds"))
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    jobs.run_mart(spark, feed_dir, wh)
+    for report in (reports.revenue_by_country, reports.invoice_totals, reports.distinct_counts):
+        assert sorted(rows(report(spark, jobs.StoredMart(wh))), key=str) == sorted(rows(report(spark, feed_dir)), key=str)
