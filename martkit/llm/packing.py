@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -14,6 +15,9 @@ from pyspark.sql import functions as F
 
 from martkit.llm.stored import stored
 
+# Latin letters, whose lower case is one letter, then punctuation other than the
+# apostrophe, which has tokens with the letters behind it.
+PUNCTUATED = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 REMEMBERED = 1_500_000  # words a task remembers the ids of
 GROUP_PIECES = 8_000  # pieces that are packed together
 
@@ -28,12 +32,19 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_file(file)
 
     def __missing__(self, word: str) -> bytes:
+        # Case is ignored, and letters never share a token with the punctuation
+        # behind them: "Word," is made of "word" and ",".
+        if (parts := PUNCTUATED.fullmatch(word)) and (parts[2] or parts[1] != parts[1].lower()):
+            ids = self[parts[1].lower()]
+            return ids + self[parts[2]] if parts[2] else ids
         ids = self[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         return ids
 
     def encode(self, text: str) -> np.ndarray:
         if len(self) > REMEMBERED:
             self.clear()
+        if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # white space to Python, but not to the tokenizer
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
         return np.frombuffer(b"".join(map(self.__getitem__, text.split())), "<u4")
 
 

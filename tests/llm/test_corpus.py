@@ -108,8 +108,11 @@ def test_mix_meets_targets(corpus):
     assert mixing.mix(df.limit(0), F.col("text"), F.col("source"), F.col("doc_id"), weights=[1]).count() == 0
 
 
-def test_packing_round_trip(corpus):
-    df, rows = corpus
+def test_packing_round_trip(spark, corpus):
+    # Words made up to meet every way in which tokens and white space can interact.
+    odd = "It's DON'T Straße, ÉTÉ! İx ΑΣ e\u0301 x<|endoftext|>, _a_ 12:30\u00a0b\u3000c"
+    rows = [*corpus[1], (401, odd, "a", "x", "y"), (402, odd + " \x1cz\x1f", "a", "x", "y")]
+    df = docs(spark, rows)
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     got = packing.pack(df, F.col("text"), file, max_tokens=256, max_documents=3).collect()
     ids = [Tokenizer.from_file(file).encode(r[1] or "", add_special_tokens=False).ids + [0] for r in rows]
