@@ -191,7 +191,7 @@ def sort_rows(df: DataFrame, by: list[Column]) -> DataFrame:
 def summarize(df: DataFrame, by: list[str], sums: list[str] = (), means: list[str] = (),
               distincts: list[str] = ()) -> DataFrame:
     """Grouped exact sums (money-safe), means and exact distinct counts."""
-    aggs = ([F.sum(c).alias(f"sum_{c}") for c in sums]
+    aggs = ([amount(F.sum(c)).alias(f"sum_{c}") for c in sums]
             + [F.avg(c).alias(f"avg_{c}") for c in means]
             + [F.count_distinct(c).alias(f"distinct_{c}") for c in distincts])
     return df.groupBy(*by).agg(*aggs)
