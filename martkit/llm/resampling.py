@@ -92,7 +92,8 @@ def select_quality(df: DataFrame, text: Column, row_id: str, labels: DataFrame,
     model learns from half of the good ones, about ``max_labelled`` at most, drawn
     by hash; the other model from every row.  How many rows to draw follows
     from the other half, which the model has not seen: as many as are likelier
-    good text than the weakest five in a thousand of those.
+    good text than the weakest of those, leaving out up to a twentieth if that
+    turns away more of the rows labelled as not good.
 
     Text that is null or has no word is rejected.  Null labels and labels of
     unknown rows are ignored; without a good one nothing can be told apart and
@@ -105,7 +106,13 @@ def select_quality(df: DataFrame, text: Column, row_id: str, labels: DataFrame,
     own = [c for c in (keep or df.columns) if c not in ("log_weight", "drawn_by")]
     scored = stored(importance(df, text, target).select(
         F.struct(*own).alias("own"), F.col(row_id).alias("row"), "log_weight"), "quality")
-    weakest = (scored.select("row", "log_weight").join(unseen, F.col("row") == F.col("_good"))
-               .approxQuantile("log_weight", [0.005], 0.0005))
-    wanted = scored.where(F.col("log_weight") >= (weakest[0] if weakest else float("-inf"))).count()
+    weights = scored.select("row", "log_weight")
+    shares = [0.002, 0.005, 0.01, 0.02, 0.05]  # of the good rows, that a cut would lose
+    cuts = (weights.join(unseen, F.col("row") == F.col("_good")).approxQuantile("log_weight", shares, 0.0005)
+            or [float("-inf")])
+    bad = labels.where("not good").select(F.col(row_id).alias("_bad")).distinct()
+    passed = weights.join(bad, F.col("row") == F.col("_bad")).agg(
+        *[F.avg((F.col("log_weight") >= F.lit(c)).cast("int")).alias(f"p{i}") for i, c in enumerate(cuts)]).first()
+    *_, cut = min((share + (kept or 0), i, c) for i, (share, kept, c) in enumerate(zip(shares, passed, cuts, strict=False)))
+    wanted = scored.where(F.col("log_weight") >= F.lit(cut)).count()
     return gumbel_top(scored, "log_weight", F.col("row"), wanted).select("own.*", "log_weight", "drawn_by")
