@@ -2,52 +2,73 @@
 
 from __future__ import annotations
 
-import re
+import json
+import unicodedata
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martkit.llm.stored import stored
 
-# Latin letters, whose lower case is one letter, then punctuation other than the
-# apostrophe, which has tokens with the letters behind it.
-PUNCTUATED = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 REMEMBERED = 1_500_000  # words a task remembers the ids of
 GROUP_PIECES = 8_000  # pieces that are packed together
 
 
 class WordIds(dict):
-    """Token ids by word, as bytes.  White space never joins or changes tokens in
-    the vocabularies this serves, so a text's ids are those of its words in turn."""
+    """Token ids by word, as bytes.
+
+    Serves files of byte-level pair encodings with word ends, in which white
+    space never joins or changes tokens, so a text's ids are those of its words
+    in turn.  Their merges are run by ``tiktoken``, for which a zero byte stands
+    for the word end; it gives the same ids in a fraction of the time."""
 
     def __init__(self, file: str):
+        import tiktoken
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(file)
+        with open(file, encoding="utf-8") as f:
+            model = json.load(f)
+        self.parts = regex.compile(model["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        end = model["model"]["end_of_word_suffix"]
+        letters = _byte_letters()
+        ranks = {bytes(letters[c] for c in token.removesuffix(end)) + b"\0" * token.endswith(end): i
+                 for token, i in model["model"]["vocab"].items()}
+        self.merges = tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
+        # Zero is taken, the separators are white space to Python alone, and special tokens may hold any text.
+        self.unusual = [*"\0\x1c\x1d\x1e\x1f", *(t["content"] for t in model["added_tokens"])]
 
     def __missing__(self, word: str) -> bytes:
-        # Case is ignored, and letters never share a token with the punctuation
-        # behind them: "Word," is made of "word" and ",".
-        if (parts := PUNCTUATED.fullmatch(word)) and (parts[2] or parts[1] != parts[1].lower()):
-            ids = self[parts[1].lower()]
-            return ids + self[parts[2]] if parts[2] else ids
-        ids = self[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        # A final sigma is lowered like any other.
+        lower = (word if word.isascii() else unicodedata.normalize("NFC", word).replace("Σ", "σ")).lower()
+        parts = [lower] if lower.isascii() and lower.isalpha() else self.parts.findall(lower)
+        ids = self[word] = array("I", self.merges.encode_ordinary("\0".join(parts) + "\0")).tobytes()
         return ids
 
     def encode(self, text: str) -> np.ndarray:
         if len(self) > REMEMBERED:
             self.clear()
-        if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # white space to Python, but not to the tokenizer
+        if any(c in text for c in self.unusual):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
         return np.frombuffer(b"".join(map(self.__getitem__, text.split())), "<u4")
 
 
+def _byte_letters() -> dict[str, int]:
+    """The byte that each letter of a byte-level vocabulary stands for: printable
+    Latin-1 characters are themselves, the others follow from U+0100 on."""
+    printable = [b for b in range(256) if chr(b).isprintable() and chr(b) != " "]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
 @lru_cache(maxsize=1)
 def _word_ids(file: str) -> WordIds:
     """Kept from task to task: most of the work is the first sight of a word."""
