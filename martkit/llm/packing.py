@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from martkit.llm.stored import stored
 
-REMEMBERED = 1_500_000  # words a task remembers the ids of
+REMEMBERED = 500_000  # words a task remembers the ids of
 GROUP_PIECES = 8_000  # pieces that are packed together
 
 
