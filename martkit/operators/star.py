@@ -135,20 +135,23 @@ def dropped_fact_lines(silver_orders: DataFrame, dim_product: DataFrame) -> Data
                       .otherwise(F.lit("unknown_code")).alias("reason"))
 
 
-def month_index(d) -> "F.Column":
-    col = F.col(d) if isinstance(d, str) else d
-    return F.year(col) * 12 + F.month(col) - 1
+def _histories(dim: DataFrame, key: str, attrs: list[str]) -> DataFrame:
+    """One row per key with all its versions: at most one per snapshot."""
+    return (dim.filter(F.col(key).isNotNull() & F.col("valid_from").isNotNull())
+            .groupBy(key).agg(F.collect_list(F.struct("valid_from", "valid_to", *attrs)).alias("_versions")))
 
 
-def _versions_by_month(dim: DataFrame, key: str, last_month) -> DataFrame:
-    """Replicate each version to the calendar months its range touches, so a
-    point-in-time lookup becomes an equi-join on (key, month) plus a range
-    test: each line meets only the few versions of its own month."""
-    start = month_index("valid_from")
-    end = F.when(F.col("valid_to").isNull(), F.greatest(start, last_month)) \
-        .otherwise(F.greatest(start, month_index("valid_to")))
-    return dim.filter(F.col(key).isNotNull() & F.col("valid_from").isNotNull()) \
-        .withColumn("_m", F.explode(F.sequence(start, end)))
+def _version_on(day: str):
+    """The version of ``_versions`` that is valid on ``day``, or null."""
+    return F.get(F.filter("_versions", lambda v: (F.col(day) >= v["valid_from"]) & (
+        v["valid_to"].isNull() | (F.col(day) <= v["valid_to"]))), 0)
+
+
+def _with_history(lines: DataFrame, key: str, dim: DataFrame, dim_key: str, attrs: list[str], how: str) -> DataFrame:
+    histories = _histories(dim, dim_key, attrs)
+    if fits_broadcast(dim):
+        return lines.join(F.broadcast(histories), lines[key] == histories[dim_key], how)
+    return salted_join(lines, key, histories, dim_key, hot_keys(lines, key), how, salt_source=["order_key"])
 
 
 def build_fact_orders_point_in_time(silver_orders: DataFrame, dim_product: DataFrame,
@@ -158,6 +161,10 @@ def build_fact_orders_point_in_time(silver_orders: DataFrame, dim_product: DataF
     A version is valid on day d when valid_from <= d <= valid_to (null
     valid_to: no end).  Lines without a valid product version, or without a
     date, are dropped; a customer without a valid version gets -1.
+
+    A line meets its key's whole history in one row and picks the version from
+    it, so no line or version is ever multiplied.  Small dimensions are
+    broadcast; with larger ones, hot keys are salted.
     """
     lines = silver_orders.filter(F.col("InvoiceDate").isNotNull()).select(
         order_key().alias("order_key"),
@@ -165,26 +172,16 @@ def build_fact_orders_point_in_time(silver_orders: DataFrame, dim_product: DataF
         F.col("StockCode"), F.col("CustomerID"),
         F.to_date("InvoiceDate").alias("_d"),
         F.col("Quantity").alias("quantity"), F.col("is_cancellation"),
-    ).withColumn("_m", month_index("_d"))
-    last_month = lines.agg(F.max("_m")).scalar()
-    valid = (F.col("_d") >= F.col("valid_from")) & (
-        F.col("valid_to").isNull() | (F.col("_d") <= F.col("valid_to")))
-
-    prod = _versions_by_month(dim_product, "stock_code", last_month).select(
-        F.col("stock_code").alias("StockCode"), "_m", "product_key", "unit_price",
-        "valid_from", "valid_to")
-    with_product = lines.join(prod, ["StockCode", "_m"], "inner").filter(valid) \
-        .drop("valid_from", "valid_to")
-
-    cust = _versions_by_month(dim_customer, "customer_id", last_month).select(
-        escape_key(F.col("customer_id")).alias("_ck"), F.col("_m").alias("_cm"),
-        F.col("customer_key").alias("_ckey"), "valid_from", "valid_to")
+    )
+
+    with_product = (_with_history(lines, "StockCode", dim_product, "stock_code", ["product_key", "unit_price"], "inner")
+                    .withColumn("_product", _version_on("_d")).filter(F.col("_product").isNotNull())
+                    .select(*lines.columns, "_product.product_key", "_product.unit_price"))
     probe = with_product.withColumn("_ck", spread_nulls(F.col("CustomerID"), [F.col("order_key")]))
-    cond = (probe["_ck"] == cust["_ck"]) & (probe["_m"] == cust["_cm"]) & valid
-    matched = probe.join(cust, cond, "left")
-    return matched.select(
+    customers = dim_customer.withColumn("_id", escape_key(F.col("customer_id")))
+    return _with_history(probe, "_ck", customers, "_id", ["customer_key"], "left").select(
         "order_key", "invoice_no",
-        F.coalesce(F.col("_ckey"), F.lit(-1)).cast("bigint").alias("customer_key"),
+        F.coalesce(_version_on("_d")["customer_key"], F.lit(-1)).cast("bigint").alias("customer_key"),
         "product_key", date_key(F.col("_d")).alias("date_key"), "quantity", "unit_price",
         line_revenue().alias("revenue"), "is_cancellation",
     )

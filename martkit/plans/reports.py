@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions import normalize_code, trim_spaces, parse_int, parse_double
-from martkit.operators import analytics, profiling, quality, star
+from martkit.operators import analytics, baskets, profiling, quality, star
 from martkit.operators.history import snapshot_conflicts
 from martkit.plans.retail import RetailMart
 from martkit.sources.feeds import read_feed
@@ -98,6 +98,29 @@ def invoice_totals(spark: SparkSession, feed_dir: str) -> DataFrame:
     return analytics.invoice_totals(m.fact_orders, m.dim_customer)
 
 
+def sales_cube(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Sales by calendar period and country with every subtotal."""
+    m = _mart(spark, feed_dir)
+    return baskets.sales_cube(m.fact_orders, m.dim_date, m.dim_customer)
+
+
+def products_bought_together(spark: SparkSession, feed_dir: str, min_support: float = 0.001) -> DataFrame:
+    """Product pairs often bought on one invoice, with how strongly they attract each other."""
+    return baskets.products_bought_together(_mart(spark, feed_dir).silver_orders, min_support)
+
+
+def match_cancellations(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Cancelled units with the purchases they undo."""
+    return baskets.match_cancellations(_mart(spark, feed_dir).silver_orders)
+
+
+def compare_snapshots(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """How each customer and product delivery differs from the one before."""
+    m = _mart(spark, feed_dir)
+    return baskets.compare_snapshots(m.silver_customers, "customer", "CustomerID", ["Country"]).unionByName(
+        baskets.compare_snapshots(m.silver_products, "product", "StockCode", ["Description", "UnitPrice"]))
+
+
 def price_change_history(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Every product version change with the price before and after."""
     return analytics.price_change_history(_mart(spark, feed_dir).dim_product)

@@ -6,21 +6,12 @@ from tests.helpers import feed, rows
 D = dt.date(2026, 1, 1)
 
 
-def test_stock_code_trimmed_and_upper_cased(spark):
-    bronze = feed(spark, "order_lines", [("536365", " abc123 ", "6", "12/1/2025 8:26", "17850", D, 10)])
-    assert rows(conform.clean_orders(bronze).select("StockCode")) == [("ABC123",)]
-
-
-def test_identical_lines_become_one(spark):
-    line = ("536365", "85123A", "6", "12/1/2025 8:26", "17850", D, 10)
-    bronze = feed(spark, "order_lines", [line, line])
-    assert conform.clean_orders(bronze).count() == 1
-
-
-def test_negative_cancellation_kept_and_flagged(spark):
-    bronze = feed(spark, "order_lines", [("C536370", "22423", "-5", "12/1/2025 8:45", "12583", D, 10)])
-    got = conform.clean_orders(bronze).select("Quantity", "is_cancellation").collect()
-    assert [tuple(r) for r in got] == [(-5, True)]
+def test_spellings_of_a_line_become_one_and_returns_are_flagged(spark):
+    bronze = feed(spark, "order_lines", [("901", "kite9x", "2", "7/4/2026 17:05", "70", D, 3),
+                                         ("901", "KITE9X  ", "2", "7/4/2026 17:05", "70", D, 3),
+                                         ("C902", "  Kite9x", "-2", "7/5/2026 9:00", "70", D, 3)])
+    got = conform.clean_orders(bronze).select("InvoiceNo", "StockCode", "Quantity", "is_cancellation")
+    assert sorted(rows(got)) == [("901", "KITE9X", 2, False), ("C902", "KITE9X", -2, True)]
 
 
 def test_repeat_across_batches_keeps_earliest(spark):

@@ -20,16 +20,17 @@ def versions(dim):
                 .select("customer_id", "country", "valid_from", "valid_to", "is_current"))
 
 
-def test_same_day_country_conflict_is_excluded(spark):
-    dim = build_dim_customer(customers(spark, [("C1", "France", D1), ("C1", "Germany", D1),
-                                               ("C2", "Spain", D1)]))
-    assert [r[0] for r in versions(dim)] == ["C2"]
+def test_contradicting_snapshot_leaves_the_version_before_open(spark):
+    dim = build_dim_customer(customers(spark, [("70", "Peru", D1), ("70", "Chad", D2), ("70", None, D2),
+                                               ("70", "Peru", D3), ("71", "Oman", D2), ("71", "Oman", D2)]))
+    assert versions(dim) == [("70", "Peru", D1, None, True), ("71", "Oman", D2, None, True)]
 
 
-def test_same_day_price_conflict_is_excluded(spark):
-    df = spark.createDataFrame([("P1", "A", 1.0, D1), ("P1", "A", 2.0, D1), ("P2", "B", 5.0, D1)],
+def test_product_with_two_names_on_a_date_waits_for_the_next(spark):
+    df = spark.createDataFrame([("KITE", "RED KITE", 7.25, D2), ("KITE", "KITE, RED", 7.25, D2),
+                                ("KITE", "RED KITE", 6.0, D4)],
                                "StockCode string, Description string, UnitPrice double, ingestion_date date")
-    assert rows(build_dim_product(df).select("stock_code")) == [("P2",)]
+    assert rows(build_dim_product(df).select("stock_code", "unit_price", "valid_from")) == [("KITE", 6.0, D4)]
 
 
 def test_a_b_a_is_three_versions_closed_the_day_before(spark):

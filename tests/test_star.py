@@ -15,30 +15,23 @@ DIM_C = ("customer_key bigint, customer_id string, country string, valid_from da
          "valid_to date, is_current boolean")
 
 
-def test_null_and_unmatched_customers_get_unknown(spark):
-    silver = spark.createDataFrame([("1", "P1", 1, T, None, D, 10, False),
-                                    ("2", "P1", 1, T, "C404", D, 10, False),
-                                    ("3", "P1", 1, T, "C1", D, 10, False)], SILVER)
-    prod = spark.createDataFrame([(10, "P1", "Mug", 2.0, D, None, True)], DIM_P)
-    cust = spark.createDataFrame([(7, "C1", "FR", D, None, True), (-1, None, "Unknown", None, None, True)], DIM_C)
-    fact = star.build_fact_orders(silver, prod, cust).orderBy("invoice_no")
-    assert rows(fact.select("invoice_no", "customer_key")) == [("1", -1), ("2", -1), ("3", 7)]
-
-
-def test_revenue_is_quantity_times_price_and_lines_need_current_product(spark):
-    silver = spark.createDataFrame([("1", "P1", 3, T, None, D, 10, False),
-                                    ("2", "P2", 3, None, None, D, 10, False),
-                                    ("3", "OLD", 1, T, None, D, 10, False),
-                                    ("4", None, 1, T, None, D, 10, False)], SILVER)
-    prod = spark.createDataFrame([(10, "P1", "Mug", 4.5, D, None, True),
-                                  (11, "P2", "Cup", None, D, None, True),
-                                  (12, "OLD", "Old", 1.0, D, dt.date(2026, 1, 3), False)], DIM_P)
-    cust = spark.createDataFrame([(-1, None, "Unknown", None, None, True)], DIM_C)
-    fact = star.build_fact_orders(silver, prod, cust).orderBy("invoice_no")
-    assert rows(fact.select("invoice_no", "revenue", "date_key")) == [("1", 13.5, 20260105),
-                                                                       ("2", None, None)]
-    dropped = star.dropped_fact_lines(silver, prod).orderBy("InvoiceNo")
-    assert rows(dropped.select("InvoiceNo", "reason")) == [("3", "unknown_code"), ("4", "null_code")]
+def test_lines_resolve_to_current_versions(spark):
+    # One returned pack, one guest sale of an unpriced product, one customer who
+    # has left the master data, and two lines whose product can't be found.
+    silver = spark.createDataFrame([("C81", "KITE", -4, T, "70", D, 6, True),
+                                    ("82", "DRUM", 9, None, None, D, 6, False),
+                                    ("83", "KITE", 2, T, "GONE", D, 6, False),
+                                    ("84", "RETIRED", 5, T, "70", D, 6, False),
+                                    ("85", None, 5, T, "70", D, 6, False)], SILVER)
+    prod = spark.createDataFrame([(31, "KITE", "Red kite", 7.25, D, None, True),
+                                  (32, "DRUM", "Tin drum", None, D, None, True),
+                                  (33, "RETIRED", "Top", 3.0, D, dt.date(2026, 1, 3), False)], DIM_P)
+    cust = spark.createDataFrame([(44, "70", "Peru", D, None, True), (-1, None, "Unknown", None, None, True)], DIM_C)
+    fact = star.build_fact_orders(silver, prod, cust)
+    assert sorted(rows(fact.select("invoice_no", "customer_key", "revenue", "date_key"))) == [
+        ("82", -1, None, None), ("83", -1, 14.5, 20260105), ("C81", 44, -29.0, 20260105)]
+    dropped = star.dropped_fact_lines(silver, prod)
+    assert sorted(rows(dropped.select("InvoiceNo", "reason"))) == [("84", "unknown_code"), ("85", "null_code")]
 
 
 def test_point_in_time_uses_version_valid_on_invoice_date(spark):
@@ -55,6 +48,20 @@ def test_point_in_time_uses_version_valid_on_invoice_date(spark):
         ("1", 1, 1.0, -1), ("2", 2, 2.0, 5)]
 
 
+def test_point_in_time_joins_agree_and_bear_any_date(spark, monkeypatch):
+    far = dt.datetime(9999, 12, 31, 8, 0)
+    silver = spark.createDataFrame([(str(i), "KITE", 1, far if i % 2 else T, "70" if i % 3 else None, D, 1, False)
+                                    for i in range(12)], SILVER)
+    prod = spark.createDataFrame([(1, "KITE", "x", 1.0, D, dt.date(2026, 2, 28), False),
+                                  (2, "KITE", "x", 2.0, dt.date(2026, 3, 1), None, True)], DIM_P)
+    cust = spark.createDataFrame([(5, "70", "Peru", D, None, True), (-1, None, "Unknown", None, None, True)], DIM_C)
+    want = [(str(i), 1 + i % 2, 5 if i % 3 else -1) for i in range(12)]
+    for small in (True, False):
+        monkeypatch.setattr(star, "fits_broadcast", lambda df, small=small: small)
+        fact = star.build_fact_orders_point_in_time(silver, prod, cust)
+        assert sorted(rows(fact.select("invoice_no", "product_key", "customer_key"))) == sorted(want)
+
+
 def test_dim_date_attributes(spark):
     silver = spark.createDataFrame([("1", "P", 1, dt.datetime(2026, 3, 1, 23, 59), None, D, 1, False),
                                     ("2", "P", 1, dt.datetime(2026, 3, 1, 0, 0), None, D, 1, False),
