@@ -24,8 +24,7 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first of the documents with equal text."""
-    rows = docs.withColumn("_text", copies.normalised(F.col("text")))
-    return copies.exact_copies(rows, F.col("_text"), F.col("doc_id"), keep=docs.columns).where("kept").select(docs.columns)
+    return copies.exact_copies(docs, copies.normalised(F.col("text")), F.col("doc_id")).where("kept").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

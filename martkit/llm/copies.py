@@ -31,11 +31,13 @@ def exact_copies(df: DataFrame, text: Column, row_id: Column,
     just one).  ``text`` must not be null; see ``normalised``.  An empty table
     gives an empty result; columns with the added names are replaced.
     """
-    own = F.struct(*[c for c in keep or df.columns if c not in ("keep_id", "group_size", "kept")]).alias("own")
-    rows = stored(df.select(own, F.struct(row_id.isNull().alias("last"), row_id.alias("id"),
-                                          F.monotonically_increasing_id().alias("n")).alias("row"),
-                            F.encode(text, "UTF-8").alias("rest")), "copies-rows")
-    left = rows.select("row", "rest", F.lit(0).cast("long").alias("group"))
+    own = [c for c in keep or df.columns if c not in ("keep_id", "group_size", "kept")]
+    # Texts are stored once, as part of their row.
+    rows = stored(df.select(F.struct(*df.columns).alias("own"), F.struct(
+        row_id.isNull().alias("last"), row_id.alias("id"), F.monotonically_increasing_id().alias("n")).alias("row")),
+        "copies-rows")
+    left = (rows.select(F.struct("row").alias("_of"), "own.*")
+            .select("_of.row", F.encode(text, "UTF-8").alias("rest"), F.lit(0).cast("long").alias("group")))
     done, step = [], first_bytes
     while True:
         cut = left.withColumn("digit", F.substring("rest", 1, step)).withColumn("ended", F.octet_length("rest") <= step)
@@ -55,6 +57,6 @@ def exact_copies(df: DataFrame, text: Column, row_id: Column,
         found = found.unionByName(part)
     found = found.select(F.col("row.n").alias("n"), "first", "size")
     return (rows.select("own", "row", F.col("row.n").alias("n")).join(found, "n", "left")
-            .select("own.*", F.coalesce("first.id", "row.id").alias("keep_id"),
+            .select(*[F.col("own")[c].alias(c) for c in own], F.coalesce("first.id", "row.id").alias("keep_id"),
                     F.coalesce("size", F.lit(1)).cast("long").alias("group_size"),
                     F.coalesce(F.col("first.n") == F.col("n"), F.lit(True)).alias("kept")))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from martkit.llm.components import components
 from martkit.llm.hashing import mixed, ngrams, word_hashes
-from martkit.llm.stored import stored
+from martkit.llm.stored import drop_stored, stored
 
 COUNTER_BITS = 20  # document frequencies are counted in about a million hashed counters
 COMMON = 0.1  # shingles in up to this share of the documents weigh the same, 1
@@ -164,9 +164,9 @@ def near_copies(df: DataFrame, row_id: str, text: Column, similarity: float = 0.
         return band
 
     own = [c for c in (keep or df.columns) if c not in ("class_id", "links", "kept")]
-    signed = stored(df.select(F.struct(*own).alias("own"), F.col(row_id).alias("id"), text.alias("text"),
-                              sign(text).alias("found"))
-                    .select("own", "id", "text", "found.*", F.monotonically_increasing_id().alias("n")), "signed")
+    # Texts are stored once, as part of their row.
+    signed = stored(df.select(F.struct(*df.columns).alias("row"), F.col(row_id).alias("id"), sign(text).alias("found"))
+                    .select("row", "id", "found.*", F.monotonically_increasing_id().alias("n")), "signed")
     texts = signed.where("bands is not null").groupBy("key").agg(F.first("bands").alias("bands"))
     pairs = stored(_candidates(texts), "pairs")
 
@@ -180,16 +180,22 @@ def near_copies(df: DataFrame, row_id: str, text: Column, similarity: float = 0.
 
     needed = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     example = signed.groupBy("key").agg(F.min("n").alias("n"))
-    sketches = stored(signed.select("n", "key", "text").join(example.join(needed, "key"), ["key", "n"])
-                      .select("key", sketch("text").alias("sketch")), "sketches")
+    sketches = stored(signed.select("n", "key", "row").join(example.join(needed, "key"), ["key", "n"])
+                      .select(F.struct("key").alias("_of"), "row.*")
+                      .select("_of.key", sketch(text).alias("sketch")), "sketches")
     side = lambda c: sketches.select(F.col("key").alias(c), F.col("sketch").alias(f"sketch_{c}"))
     links = stored(pairs.join(side("a"), "a").join(side("b"), "b")
                    .select("a", "b", compare("sketch_a", "sketch_b").alias("similarity"))
                    .where(F.col("similarity") >= similarity), "similar")
+    for done in (pairs, sketches):
+        drop_stored(spark, done)
     degree = links.select(F.explode(F.array("a", "b")).alias("key")).groupBy("key").agg(F.count("*").alias("links"))
-    rows = (signed.select("own", "id", "n", "key").join(components(links).withColumnRenamed("node", "key"), "key", "left")
+    rows = (signed.select("id", "n", "key").join(components(links).withColumnRenamed("node", "key"), "key", "left")
             .join(degree, "key", "left").withColumn("root", F.coalesce("root", "key")))
     first = rows.groupBy("root").agg(F.min(F.struct(F.col("id").isNull(), "id", "n")).alias("first"))
-    return rows.join(first, "root").select(
-        "own.*", F.col("first.id").alias("class_id"), F.coalesce("links", F.lit(0)).cast("long").alias("links"),
+    found = rows.join(first, "root").select(
+        "n", F.col("first.id").alias("class_id"), F.coalesce("links", F.lit(0)).cast("long").alias("links"),
         (F.col("first.n") == F.col("n")).alias("kept"))
+    # Whole rows move once, when all is decided.
+    return signed.select("row", "n").join(found, "n").select(*[F.col("row")[c].alias(c) for c in own],
+                                                             "class_id", "links", "kept")
