@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,18 +26,14 @@ def _shingles(text: str | None, words: int) -> np.ndarray:
     return np.sort((hashes >> np.uint64(32)).astype(np.uint32))
 
 
-def _idf(texts: DataFrame, words: int) -> np.ndarray:
-    """The weight of each counter's shingles, from all documents.
-
-    The smoothed inverse document frequency, levelled off at ``COMMON``.  Shingles
-    that share a counter add up, but an average counter holds well under a
-    thousandth of the documents, so only truly common shingles weigh less."""
+def _frequency(rows: DataFrame, shingles: Callable[..., np.ndarray]) -> np.ndarray:
+    """The share of ``rows`` (one column) that has shingles of each counter."""
     def count(batches):
         n, total = 0, np.zeros(1 << COUNTER_BITS, np.int64)
         for pdf in batches:
-            for t in pdf.text:
+            for x in pdf.iloc[:, 0]:
                 n += 1
-                np.add.at(total, np.unique(_shingles(t, words)) >> np.uint32(32 - COUNTER_BITS), 1)
+                np.add.at(total, np.unique(shingles(x)) >> np.uint32(32 - COUNTER_BITS), 1)
         # Counters travel in chunks, so that sums are shared out among tasks.
         for i, chunk in enumerate(np.split(total.astype(np.uint32), 64)):
             yield pd.DataFrame({"chunk": [i], "n": [n], "counts": [chunk.tobytes()]})
@@ -44,11 +43,19 @@ def _idf(texts: DataFrame, words: int) -> np.ndarray:
         return pd.DataFrame({"chunk": [pdf.chunk[0]], "n": [pdf.n.sum()], "counts": [sums.astype(np.int64).tobytes()]})
 
     kind = "chunk int, n long, counts binary"
-    sums = texts.mapInPandas(count, kind).groupBy("chunk").applyInPandas(add, kind).toPandas().sort_values("chunk")
+    sums = rows.mapInPandas(count, kind).groupBy("chunk").applyInPandas(add, kind).toPandas().sort_values("chunk")
     if sums.empty:
-        return np.ones(1 << COUNTER_BITS, np.float32)
-    frequency = np.concatenate([np.frombuffer(c, np.int64) for c in sums["counts"]]) / max(1, sums.n.iloc[0])
-    level = -np.log(np.clip(frequency, COMMON, 1))
+        return np.zeros(1 << COUNTER_BITS)
+    return np.concatenate([np.frombuffer(c, np.int64) for c in sums["counts"]]) / max(1, sums.n.iloc[0])
+
+
+def _idf(texts: DataFrame, words: int) -> np.ndarray:
+    """The weight of each counter's shingles, from all documents.
+
+    The smoothed inverse document frequency, levelled off at ``COMMON``.  Shingles
+    that share a counter add up, but an average counter holds well under a
+    thousandth of the documents, so only truly common shingles weigh less."""
+    level = -np.log(np.clip(_frequency(texts, lambda t: _shingles(t, words)), COMMON, 1))
     return ((1 + level) / (1 - np.log(COMMON))).astype(np.float32)
 
 
@@ -101,31 +108,80 @@ def _similarity(a: bytes, b: bytes, idf: np.ndarray) -> float:
     return float(shared / (wx.sum() + wy.sum() - shared))
 
 
-def _candidates(texts: DataFrame) -> DataFrame:
-    """Pairs of texts to compare, from (key, bands).
+def _hubs(rows: DataFrame, *keys: str) -> DataFrame:
+    """Two members of each bucket of more than one, and its size."""
+    return rows.groupBy(*keys).agg(F.min("by")["key"].alias("low"), F.max("by")["key"].alias("high"),
+                                   F.count("*").alias("size")).where("size > 1")
+
 
-    Texts that agree on a band meet in a bucket.  Instead of all pairs, each is
-    paired with two hubs of the bucket, its members with the least and the
-    greatest hash, which differ from band to band.  Members that also agree on
-    the next bands, and so are more alike, get hubs of their own.  Similar
-    texts are thus linked directly or through hubs, in time that grows with
-    the number of texts however large a bucket is."""
+def _buckets(texts: DataFrame) -> DataFrame:
+    """The buckets in which texts that agree on a band meet, from (key, bands)."""
     n = F.size("bands")
     after = lambda i: F.element_at("bands", (F.pmod(F.col("band") + i, n) + 1).cast("int"))
     rows = (texts.select("key", "bands", F.posexplode("bands").alias("band", "b0"))
             .select("key", F.struct(F.xxhash64("key", "band"), "key").alias("by"),
                     F.xxhash64("band", "b0").alias("b0"), after(1).alias("b1"), after(2).alias("b2")))
-    hubs = lambda df, keys: df.groupBy(*keys).agg(F.min("by")["key"].alias("low"), F.max("by")["key"].alias("high"),
-                                                  F.count("*").alias("size")).where("size > 1").drop("size")
-    met = stored(rows.join(hubs(rows, ["b0"]), "b0"), "buckets")
-    pairs = met.select("key", F.explode(F.array("low", "high")).alias("hub"))
+    return rows.join(_hubs(rows, "b0"), "b0")
+
+
+def _hub_pairs(buckets: DataFrame) -> DataFrame:
+    """The first pairs of texts to compare.
+
+    Each text is paired with two hubs of its bucket, the members with the least
+    and the greatest hash, which differ from band to band.  Members that also
+    agree on the next bands, and so are more alike, get hubs of their own.
+    That is every pair of a bucket of up to three, and links most of the similar
+    texts of a larger one, in time that grows with the number of texts."""
+    pairs = buckets.select("key", F.explode(F.array("low", "high")).alias("hub"))
     for keys in (["b0", "b1"], ["b0", "b1", "b2"]):
-        closer = met.drop("low", "high")
-        pairs = pairs.unionByName(closer.join(hubs(closer, keys), keys)
+        closer = buckets.drop("low", "high", "size")
+        pairs = pairs.unionByName(closer.join(_hubs(closer, *keys), keys)
                                   .select("key", F.explode(F.array("low", "high")).alias("hub")))
     return pairs.where("key <> hub").select(F.least("key", "hub").alias("a"), F.greatest("key", "hub").alias("b")).distinct()
 
 
+def _pairs_between(texts: DataFrame, idf: Broadcast, similarity: float) -> DataFrame:
+    """All pairs of texts with different roots that can be similar, from
+    (key, root, sketch).
+
+    With the shingles of two texts in one order, the rarest first, the weight
+    from the first shared one on must reach what similar texts of their weights
+    share.  So only the rarest shingles of each text are matched: about a ninth
+    of the lighter text and a fifth of the heavier.  A passage that many
+    texts share is more frequent than the rest of them and comes last."""
+    frequency = texts.sparkSession.sparkContext.broadcast(
+        _frequency(texts.select("sketch"), lambda s: np.frombuffer(s, np.uint32)).astype(np.float32))
+    share = similarity / (1 + similarity) * (1 - 1e-6)  # of both weights; a little less, for rounding
+
+    @F.pandas_udf("total double, shingles array<int>, rest array<double>")
+    def rarest(sketches: pd.Series) -> pd.DataFrame:
+        out = []
+        for s in sketches:
+            found, weights = _weighted(np.frombuffer(s, np.uint32), idf.value)
+            order = np.lexsort((found, frequency.value[found >> np.uint32(32 - COUNTER_BITS)]))
+            rest = np.cumsum(weights[order][::-1].astype(float))[::-1]
+            n = np.count_nonzero(rest >= similarity * (1 - 1e-6) * rest[0])
+            out.append((rest[0], found[order[:n]].view(np.int32), rest[:n]))
+        return pd.DataFrame(out, columns=["total", "shingles", "rest"])
+
+    rare = stored(texts.select("key", "root", rarest("sketch").alias("r")).select("key", "root", "r.*"), "rarest")
+    rows = (rare.select("key", "root", "total", F.explode(F.arrays_zip("shingles", "rest")).alias("s"))
+            .select("key", "root", "total", F.col("s.shingles").alias("shingle"), "s.rest"))
+    # Most texts of a large group have one root.  Setting the most frequent root of a
+    # shingle apart spares comparing them with each other.
+    main = (rows.groupBy("shingle", "root").agg(F.count("*").alias("n")).groupBy("shingle")
+            .agg(F.max(F.struct("n", "root"))["root"].alias("main"), F.count("*").alias("roots")).where("roots > 1"))
+    rows = rows.join(main, "shingle").withColumn("others", F.col("root") != F.col("main")).drop("main", "roots")
+    light = rows.where(F.col("rest") >= 2 * share * F.col("total"))
+    heavy = rows.select(*[F.col(c).alias(f"{c}_2") for c in rows.columns])
+    least = share * (F.col("total") + F.col("total_2"))
+    fits = ((F.col("shingle") == F.col("shingle_2")) & (F.col("root") != F.col("root_2"))
+            & (F.col("total") <= F.col("total_2")) & (F.least("rest", "rest_2") >= least))
+    match = lambda x, y: x.join(y, fits).select(
+        F.least("key", "key_2").alias("a"), F.greatest("key", "key_2").alias("b"))
+    return match(light.where("others"), heavy).unionByName(match(light.where("not others"), heavy.where("others_2"))).distinct()
+
+
 def near_copies(df: DataFrame, row_id: str, text: Column, similarity: float = 0.8, words: int = 5,
                 bands: int = 16, band_rows: int = 4, keep: list[str] | None = None) -> DataFrame:
     """Group texts whose TF-IDF weighted shingles have at least this Jaccard similarity.
@@ -135,9 +191,10 @@ def near_copies(df: DataFrame, row_id: str, text: Column, similarity: float = 0.
     similar; and kept, true for one row of each group.
 
     Texts with the same words in the same order count as one text from the
-    start.  Of the others, those that agree on all samples of a band are
-    compared exactly; with the defaults a pair at 0.8 meets with probability
-    0.9998.  Groups are the connected components of the links.
+    start.  Others meet if they agree on all samples of a band; with the
+    defaults a pair at 0.8 does with probability 0.9998.  Pairs that meet are
+    compared exactly, unless other links already connect them.  Groups are the
+    connected components of the links.
 
     Case, punctuation and white space do not matter.  Texts shorter than
     ``words`` are one shingle; null and wordless texts equal only their like.
@@ -168,7 +225,8 @@ def near_copies(df: DataFrame, row_id: str, text: Column, similarity: float = 0.
     signed = stored(df.select(F.struct(*df.columns).alias("row"), F.col(row_id).alias("id"), sign(text).alias("found"))
                     .select("row", "id", "found.*", F.monotonically_increasing_id().alias("n")), "signed")
     texts = signed.where("bands is not null").groupBy("key").agg(F.first("bands").alias("bands"))
-    pairs = stored(_candidates(texts), "pairs")
+    buckets = stored(_buckets(texts), "buckets")
+    pairs = stored(_hub_pairs(buckets), "pairs")
 
     @F.pandas_udf("binary")
     def sketch(texts: pd.Series) -> pd.Series:
@@ -184,10 +242,17 @@ def near_copies(df: DataFrame, row_id: str, text: Column, similarity: float = 0.
                       .select(F.struct("key").alias("_of"), "row.*")
                       .select("_of.key", sketch(text).alias("sketch")), "sketches")
     side = lambda c: sketches.select(F.col("key").alias(c), F.col("sketch").alias(f"sketch_{c}"))
-    links = stored(pairs.join(side("a"), "a").join(side("b"), "b")
-                   .select("a", "b", compare("sketch_a", "sketch_b").alias("similarity"))
-                   .where(F.col("similarity") >= similarity), "similar")
-    for done in (pairs, sketches):
+    similar = lambda pairs: (pairs.join(side("a"), "a").join(side("b"), "b")
+                             .select("a", "b", compare("sketch_a", "sketch_b").alias("similarity"))
+                             .where(F.col("similarity") >= similarity))
+    linked = stored(similar(pairs), "similar")
+    # Hubs leave out pairs of the larger buckets; those not connected yet are found by their shingles.
+    crowded = (sketches.join(buckets.where("size > 3").select("key").distinct(), "key")
+               .join(components(linked).withColumnRenamed("node", "key"), "key", "left")
+               .withColumn("root", F.coalesce("root", "key")))
+    further = stored(_pairs_between(crowded, idf, similarity), "pairs")
+    links = stored(linked.unionByName(similar(further)).dropDuplicates(["a", "b"]), "similar")
+    for done in (buckets, pairs, sketches, linked, further):
         drop_stored(spark, done)
     degree = links.select(F.explode(F.array("a", "b")).alias("key")).groupBy("key").agg(F.count("*").alias("links"))
     rows = (signed.select("id", "n", "key").join(components(links).withColumnRenamed("node", "key"), "key", "left")

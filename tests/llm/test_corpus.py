@@ -193,6 +193,18 @@ def test_near_copies_equal_brute_force(spark):
     assert near_copies.near_copies(docs(spark, []), "doc_id", F.col("text")).count() == 0
 
 
+def test_near_copies_within_a_family_of_similar_texts(spark):
+    # Texts made up for the test: 600 share a long passage and are 0.75 alike, but in pairs 0.85.
+    rng = random.Random(9)
+    words = lambda n: prose(rng, n, "abcdefghijklmnop")
+    passage, rows = words(184), [(1000 + i, words(5), None, "x", "y") for i in range(5500)]
+    for i in range(0, 600, 2):
+        own = words(13)
+        rows += [(i + j, f"{passage} {own} {words(17)}", None, "x", "y") for j in range(2)]
+    got = near_copies.near_copies(docs(spark, rows), "doc_id", F.col("text")).where("doc_id < 1000").collect()
+    assert {r.doc_id: r.class_id for r in got} == {i: i - i % 2 for i in range(600)}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(20)] + [(50, i) for i in range(51, 70)] + [(80, 80)]
     got = {r.node: r.root for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
