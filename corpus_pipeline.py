@@ -19,7 +19,7 @@ from martkit.llm.stored import stored
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that don't read like those labelled as good."""
     labels = queries.quality_labels(spark, folder)
-    return resampling.select_quality(docs, F.col("text"), "doc_id", labels).select(docs.columns)
+    return resampling.select_quality(docs, F.col("text"), "doc_id", labels, F.col("lang")).select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -87,7 +87,7 @@ def rendered_chats(spark: SparkSession, folder: str) -> DataFrame:
 def good_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that read like those labelled as good."""
     return resampling.select_quality(table(spark, folder, "documents"), F.col("text"), "doc_id",
-                                     quality_labels(spark, folder), keep=["doc_id"])
+                                     quality_labels(spark, folder), F.col("lang"), keep=["doc_id"])
 
 
 def quality_labels(spark: SparkSession, folder: str) -> DataFrame:

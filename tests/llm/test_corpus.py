@@ -157,6 +157,18 @@ def test_quality_keeps_good_text(spark):
     assert resampling.select_quality(df.limit(0), F.col("text"), "doc_id", labels).count() == 0
 
 
+def test_quality_keeps_long_text_of_a_rarely_labelled_language(spark):
+    rng = random.Random(7)
+    rows = []
+    for i in range(600):  # a third is in another language, which has one in fifty of the labels
+        text = prose(rng, rng.choice([40, 400]), "stuvwxyz" if i % 3 == 0 else "abcdefgh")
+        rows.append((i, text if i % 5 else re.sub(r"\b ", " $$$ ### ", text), "b" if i % 3 == 0 else "a", "x", "y"))
+    labels = spark.createDataFrame([(i, bool(i % 5)) for i in range(600) if i % 3 or i % 60 < 9], "doc_id long, good boolean")
+    got = {r.doc_id for r in resampling.select_quality(docs(spark, rows), F.col("text"), "doc_id", labels, F.col("source")).collect()}
+    long = {r[0] for r in rows if r[0] % 5 and r[0] % 3 == 0 and len(r[1].split()) == 400}
+    assert len(long - got) <= 0.02 * len(long) and len([i for i in got if i % 5 == 0]) <= 6
+
+
 def test_gumbel_draw_is_exact_and_repeatable(spark):
     df = spark.range(1000).withColumn("w", F.log(F.col("id") % 5 + 1))
     draw = lambda: sorted(r.id for r in resampling.gumbel_top(df, "w", F.col("id"), 100).collect())
