@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm import (chats, copies, credentials, languages, mixing, near_copies, nearest, packing, resampling, shards)
+from martkit.llm import (anomalies, chats, copies, credentials, languages, mixing, near_copies, nearest, packing, resampling, shards,
+                         whitening)
 from martkit.llm.stored import stored
 
 TOKENIZER = "word_bpe_49k.json"
@@ -21,6 +22,12 @@ def _checksum(text: Column) -> Column:
     return F.crc32(F.encode(F.coalesce(text, F.lit("")), "UTF-8"))
 
 
+def _grid(vector: Column, steps: int) -> Column:
+    """A vector in whole steps of one ``steps``-th; null if an entry is missing or not finite."""
+    usable = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return F.when(usable, F.transform(vector, lambda x: F.floor(x.cast("double") * steps)))
+
+
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document; a quarter of the documents is held out
     from learning, so that accuracy can be measured."""
@@ -33,9 +40,7 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five best matches of every fiftieth embedding, among all others."""
-    usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
-    rows = table(spark, folder, "embeddings").select("vec_id", F.when(usable, scaled).alias("vector"))
+    rows = table(spark, folder, "embeddings").select("vec_id", _grid(F.col("embedding"), 256).alias("vector"))
     found = nearest.top_matches(rows, F.col("vec_id"), F.col("vector"), F.col("vec_id") % 50 == 0, k=5)
     return found.select("query_id", "rank", F.col("match_id").alias("vec_id"), "score")
 
@@ -109,3 +114,19 @@ def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 0.8 of their five-word shingles."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     return near_copies.near_copies(docs, "doc_id", F.col("text"), keep=["doc_id"])
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the sixteen widest uncorrelated directions."""
+    rows = table(spark, folder, "embeddings").select("vec_id", F.transform(
+        _grid(F.col("embedding"), 64), lambda x: x + 1_000_000).alias("vector"))
+    found = whitening.whiten(rows, F.col("vector"), components=16, keep=["vec_id"])
+    return found.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics of every document, and whether they are those of ordinary text."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    judged = anomalies.judge_texts(docs, F.col("text"), "doc_id", quality_labels(spark, folder), keep=["doc_id"])
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         "base_failed", "kept", "anomaly")
