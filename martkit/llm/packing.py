@@ -5,9 +5,9 @@ from __future__ import annotations
 import json
 import unicodedata
 import zlib
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import batched, islice, pairwise
 
 import numpy as np
 import pandas as pd
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from martkit.llm.stored import stored
 
 REMEMBERED = 500_000  # words a task remembers the ids of
+TOGETHER = 100  # texts whose new words are looked up at once
 GROUP_PIECES = 8_000  # pieces that are packed together
 
 
@@ -43,22 +44,44 @@ class WordIds(dict):
         ranks = {bytes(letters[c] for c in token.removesuffix(end)) + b"\0" * token.endswith(end): i
                  for token, i in model["model"]["vocab"].items()}
         self.merges = tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
+        self.ends = np.zeros(max(ranks.values()) + 1, bool)
+        self.ends[[i for token, i in ranks.items() if token.endswith(b"\0")]] = True
         # Zero is taken, the separators are white space to Python alone, and special tokens may hold any text.
         self.unusual = [*"\0\x1c\x1d\x1e\x1f", *(t["content"] for t in model["added_tokens"])]
 
-    def __missing__(self, word: str) -> bytes:
+    def _parts(self, word: str) -> list[str]:
         # A final sigma is lowered like any other.
         lower = (word if word.isascii() else unicodedata.normalize("NFC", word).replace("Σ", "σ")).lower()
-        parts = [lower] if lower.isascii() and lower.isalpha() else self.parts.findall(lower)
-        ids = self[word] = array("I", self.merges.encode_ordinary("\0".join(parts) + "\0")).tobytes()
-        return ids
-
-    def encode(self, text: str) -> np.ndarray:
-        if len(self) > REMEMBERED:
-            self.clear()
-        if any(c in text for c in self.unusual):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-        return np.frombuffer(b"".join(map(self.__getitem__, text.split())), "<u4")
+        return [lower] if lower.isascii() and lower.isalpha() else self.parts.findall(lower)
+
+    def learn(self, words: list[str]) -> None:
+        """Find the ids of new words, all in one go."""
+        parts = [self._parts(w) for w in words]
+        ids = np.array(self.merges.encode_ordinary("".join(f"{p}\0" for of in parts for p in of)), "<u4")
+        ends = np.append(0, np.flatnonzero(self.ends[ids]) + 1)[np.cumsum([0, *map(len, parts)])] * 4
+        raw = ids.tobytes()
+        self.update(zip(words, [raw[i:j] for i, j in pairwise(ends.tolist())], strict=True))
+
+    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """The ids of each text.
+
+        Frequent words come up early, so when there are too many, the latest
+        are forgotten."""
+        for some in batched(texts, TOGETHER):
+            if len(self) > REMEMBERED:
+                for word in list(islice(self, REMEMBERED // 2, None)):
+                    del self[word]
+            split = [None if any(c in t for c in self.unusual) else t.split() for t in some]
+            found = [[*map(self.get, words)] if words else words for words in split]
+            gaps = [[w for w, i in zip(words, ids, strict=True) if i is None] if ids and None in ids else None
+                    for words, ids in zip(split, found, strict=True)]
+            if any(gaps):
+                self.learn(sorted({w for words in gaps if words for w in words}))
+            for text, words, ids, new in zip(some, split, found, gaps, strict=True):
+                if words is None:
+                    yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+                else:
+                    yield np.frombuffer(b"".join(map(self.__getitem__, words) if new else ids), "<u4")
 
 
 def _byte_letters() -> dict[str, int]:
@@ -89,8 +112,8 @@ def token_pieces(df: DataFrame, text: Column, keep: list[str], tokenizer: str, m
         words = _word_ids(SparkFiles.get(name))
         for texts in batches:
             found = []
-            for t in texts:
-                ids = np.append(words.encode(t or ""), np.uint32(end_id)).astype("<u4")
+            for ids in words.encode([t or "" for t in texts]):
+                ids = np.append(ids, np.uint32(end_id)).astype("<u4")
                 found.append([(i, s, min(max_tokens, len(ids) - s), zlib.crc32(ids[s:s + max_tokens].tobytes()))
                               for i, s in enumerate(range(0, len(ids), max_tokens))])
             yield pd.Series(found)
