@@ -45,8 +45,11 @@ def mix(df: DataFrame, text: Column, source: Column, row: Column, weights: list[
     has a virtual finish time: the words of its source up to its end, over the
     source's target.  The mix takes documents by that time until the budget is
     spent, so all sources reach their targets together.  Finish times are
-    ranged first; only the range in which the budget runs out is sorted.  A
-    document during which it runs out is taken if the larger part fits.
+    ranged first; only the range in which the budget runs out is sorted.  What
+    a source then lacks, because its next document is too long, is filled up
+    with others that fit.
+
+    Repeated rows are documents of their own.
 
     Null text has no words and is never taken, a null source is a source of
     its own, and an empty table gives an empty result.  The order depends on
@@ -56,7 +59,8 @@ def mix(df: DataFrame, text: Column, source: Column, row: Column, weights: list[
     own = [c for c in keep or df.columns if c not in added]
     words = F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
     docs = stored(df.select(F.struct(*own).alias("own"), source.alias("source"), words.alias("size"),
-                            F.xxhash64(row, F.lit("mix")).alias("row")), "mix-sizes")
+                            F.xxhash64(row, F.lit("mix")).alias("row"))
+                  .withColumn("n", F.monotonically_increasing_id()), "mix-sizes")
     total = docs.count()
     targets = source_targets(docs.groupBy("source").agg(F.sum("size").alias("source_size")),
                              weights, max_repeats, share)
@@ -86,6 +90,38 @@ def mix(df: DataFrame, text: Column, source: Column, row: Column, weights: list[
     # At time 1 every target is met.  What a source with few long documents
     # leaves of the budget is not for the others to take beyond theirs.
     cut = min(cut, 1.0)
-    half = F.col("size") / F.col("target") / 2
-    taken = F.when(F.col("size") > 0, F.col("size") * F.size(F.filter(times, lambda t: t - half <= F.lit(cut)))).otherwise(0)
-    return queued.select("own.*", "size", "source_size", "target", taken.cast("long").alias("taken"))
+    queued = queued.withColumn("times", F.when(F.col("size") > 0, F.size(F.filter(times, lambda t: t <= F.lit(cut)))).otherwise(0))
+    more = _fill_up(queued, max_repeats)
+    taken = F.col("size") * (F.col("times") + F.coalesce("extra", F.lit(0)))
+    return (queued.join(more, "n", "left")
+            .select("own.*", "size", "source_size", "target", taken.cast("long").alias("taken")))
+
+
+def _fill_up(queued: DataFrame, max_repeats: int, near: float = 0.005) -> DataFrame:
+    """n, extra: documents to take once more, for sources that are short of
+    their target by more than ``near`` of it.
+
+    Each round goes on through the queue with the documents that still fit, so
+    what is missing soon falls below the shortest one.  That one is taken
+    if it brings the source closer to its target."""
+    left = (queued.groupBy("source_no").agg((F.max("target") - F.sum(F.col("size") * F.col("times"))).alias("gap"), F.max("target").alias("goal"))
+            .where(F.col("gap") > near * F.col("goal")))
+    free = queued.where((F.col("size") > 0) & (F.col("times") < max_repeats)).select("n", "row", "source_no", "span", "size")
+    free = stored(free.join(left, "source_no").where(F.col("size") < 2 * F.col("gap")), "mix-free")
+    found = []
+    while True:
+        fitting = free.where(F.col("size") <= F.col("gap"))
+        if fitting.isEmpty():
+            break
+        chosen = stored(running_total(fitting, "size", ["source_no"], "span", ["row", "size", "n"], "ahead")
+                        .where(F.col("ahead") + F.col("size") <= F.col("gap")).select("n", "source_no", "size"), "mix-more")
+        found.append(chosen.select("n"))
+        used = chosen.groupBy("source_no").agg(F.sum("size").alias("used"))
+        free = stored(free.join(chosen.select("n"), "n", "left_anti").join(used, "source_no", "left")
+                      .withColumn("gap", F.col("gap") - F.coalesce("used", F.lit(0))).drop("used")
+                      .where((F.col("gap") > near * F.col("goal")) & (F.col("size") < 2 * F.col("gap"))), "mix-free")
+    found.append(free.groupBy("source_no").agg(F.min(F.struct("size", "row", "n")).alias("best")).select("best.n"))
+    more = found[0]
+    for part in found[1:]:
+        more = more.unionByName(part)
+    return more.withColumn("extra", F.lit(1))
