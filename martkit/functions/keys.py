@@ -30,11 +30,14 @@ def key_text(c: Column, kind: str = "string") -> Column:
     return c.cast("string")
 
 
+def encoded_parts(cols: list[Column], kinds: tuple[str, ...]) -> Column:
+    """One text for several values: equal only if all of them are, nulls included."""
+    return F.concat(*[_encode(key_text(c, k)) for c, k in zip(cols, kinds, strict=True)])
+
+
 def surrogate_key(*parts: Column | str, kinds: tuple[str, ...] | None = None) -> Column:
     """64-bit key determined by ``parts`` alone (non-negative, 60 bits)."""
     cols = [F.col(p) if isinstance(p, str) else p for p in parts]
     kinds = kinds or tuple("string" for _ in cols)
-    encoded = [_encode(key_text(c, k)) for c, k in zip(cols, kinds)]
-    digest = F.md5(F.concat(*encoded))
+    digest = F.md5(encoded_parts(cols, kinds))
     return F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint")
-

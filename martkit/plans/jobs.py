@@ -23,13 +23,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from martkit.operators import conform, joins, quality, star
-from martkit.plans import retail
+from martkit.plans import retail, silver_updates
 from martkit.session import ensure_utc, run_dir
 from martkit.sources.feeds import (
-    BATCH_COLUMNS, FEED_SCHEMAS, read_feed, read_raw_csv, select_batches, stamp_ingestion,
+    BATCH_COLUMNS, FEED_SCHEMAS, batch_stamps, read_feed, read_raw_csv, select_batches, stamp_ingestion,
 )
 from martkit.sources.tables import (
-    if_exists, publish_table, read_partitioned, replace_partitions, read_published, rewrite_partitioned, write_partitions,
+    if_exists, publish, published, read_build, read_partitioned, replace_partitions, rewrite_partitioned, write_build,
+    write_partitions,
 )
 
 log = logging.getLogger("martkit.jobs")
@@ -37,6 +38,14 @@ log = logging.getLogger("martkit.jobs")
 BRONZE = {"customer_snapshots": "bronze_customers", "product_snapshots": "bronze_products",
           "order_lines": "bronze_orders"}
 SILVER_ORDER_PARTITIONS = ("ingestion_date", "ingestion_hour")
+SILVER_SCHEMAS = {
+    "silver_customers": FEED_SCHEMAS["customer_snapshots"],
+    "silver_products": StructType().add("StockCode", "string").add("Description", "string")
+    .add("UnitPrice", "double").add("ingestion_date", "date"),
+    "silver_orders": StructType().add("InvoiceNo", "string").add("StockCode", "string").add("Quantity", "integer")
+    .add("InvoiceDate", "timestamp").add("CustomerID", "string").add("ingestion_date", "date")
+    .add("ingestion_hour", "integer").add("is_cancellation", "boolean"),
+}
 QUARANTINE_ORDERS_SCHEMA = StructType(
     FEED_SCHEMAS["order_lines"].fields + [StructField("reason", StringType(), True)])
 QUARANTINE_PRODUCTS_SCHEMA = StructType(
@@ -82,14 +91,32 @@ class Warehouse:
     def read(self, name: str, schema=None) -> DataFrame:
         return read_partitioned(self.spark, self.path(name), schema)
 
-    def gold(self, name: str) -> DataFrame:
-        return read_published(self.spark, f"{self.root}/gold", name)
-
-    def publish(self, df: DataFrame, name: str) -> int:
+    @property
+    def gold_root(self) -> str:
+        return f"{self.root}/gold"
+
+    def published(self) -> dict[str, dict]:
+        """All gold tables of the newest build, for ``gold``."""
+        return published(self.spark, self.gold_root)
+
+    def gold(self, name: str, build: dict[str, dict] | None = None) -> DataFrame:
+        """A gold table of the newest build, or of one that ``published`` returned."""
+        tables = self.published() if build is None else build
+        if name not in tables:
+            raise FileNotFoundError(f"table {name!r} has no published build under {self.root}")
+        return read_build(self.spark, self.gold_root, tables[name])
+
+    def write_gold(self, df: DataFrame, name: str, part=None) -> tuple[dict, int]:
+        """Write a build of a gold table without publishing it; also returns its rows."""
         counted, obs = _count(df, name)
-        publish_table(counted, f"{self.root}/gold", name)
+        written = write_build(counted, self.gold_root, name, part)
         n = obs.get.get("rows", 0)
-        log.info("published %s: %d rows", name, n)
+        log.info("wrote %s: %d rows", name, n)
+        return written, n
+
+    def publish(self, df: DataFrame, name: str) -> int:
+        written, n = self.write_gold(df, name)
+        publish(self.spark, self.gold_root, {name: written})
         return n
 
     # --- layer tables ------------------------------------------------------
@@ -97,21 +124,17 @@ class Warehouse:
     def bronze(self, feed: str) -> DataFrame:
         return self.read(BRONZE[feed], FEED_SCHEMAS[feed])
 
+    def silver(self, name: str) -> DataFrame:
+        return self.read(name, SILVER_SCHEMAS[name])
+
     def silver_customers(self) -> DataFrame:
-        return self.read("silver_customers").select(
-            "CustomerID", "Country", F.col("ingestion_date").cast("date"))
+        return self.silver("silver_customers")
 
     def silver_products(self) -> DataFrame:
-        return self.read("silver_products").select(
-            "StockCode", "Description", F.col("UnitPrice").cast("double"),
-            F.col("ingestion_date").cast("date"))
+        return self.silver("silver_products")
 
     def silver_orders(self) -> DataFrame:
-        return self.read("silver_orders").select(
-            "InvoiceNo", "StockCode", F.col("Quantity").cast("int"),
-            F.col("InvoiceDate").cast("timestamp"), "CustomerID",
-            F.col("ingestion_date").cast("date"), F.col("ingestion_hour").cast("int"),
-            F.col("is_cancellation").cast("boolean"))
+        return self.silver("silver_orders")
 
 
 # --- bronze -----------------------------------------------------------------
@@ -120,12 +143,17 @@ def land_feed(wh: Warehouse, feed_dir: str, feed: str, batches: Iterable | None
     """Land deliveries of ``feed`` unchanged into its bronze table.
 
     ``batches``: dates (or (date, hour) pairs for orders); None = all.  Each
-    landed delivery replaces its own partition; others survive.
+    landed delivery replaces its own partition; others survive.  A delivery
+    that is asked for but has no rows any more leaves its partition empty.
     """
     by = BATCH_COLUMNS[feed]
+    batches = None if batches is None else list(batches)
     df = select_batches(read_feed(wh.spark, feed_dir, feed), batches, by)
     counted, obs = _count(df, f"land_{feed}")
-    write_partitions(counted, wh.path(BRONZE[feed]), by)
+    if batches is None:
+        write_partitions(counted, wh.path(BRONZE[feed]), by)
+    else:
+        replace_partitions(counted, wh.path(BRONZE[feed]), by, batch_stamps(batches, by))
     n = obs.get.get("rows", 0)
     log.info("landed %s: %d rows", feed, n)
     return n
@@ -178,11 +206,21 @@ def ingest_orders(spark: SparkSession, feed_dir: str, warehouse: Warehouse | Non
 
 # --- silver -----------------------------------------------------------------
 
+def _write_snapshots(wh: Warehouse, df: DataFrame, name: str, dates: list | None) -> None:
+    """Replace the given snapshots of a silver table, or all of it."""
+    by = ("ingestion_date",)
+    if dates is None:
+        rewrite_partitioned(df, wh.path(name), by)
+    else:
+        replace_partitions(df, wh.path(name), by, batch_stamps(dates, by))
+
+
 def clean_customers_job(wh: Warehouse, dates: Iterable | None = None) -> dict:
     """Bronze -> silver customers for the given snapshot dates (None = all)."""
+    dates = None if dates is None else list(dates)
     src = select_batches(wh.bronze("customer_snapshots"), dates)
     counted, obs = _count(conform.clean_customers(src), "clean_customers")
-    write_partitions(counted, wh.path("silver_customers"), ["ingestion_date"])
+    _write_snapshots(wh, counted, "silver_customers", dates)
     n = obs.get.get("rows", 0)
     log.info("clean_customers: read %d, wrote %d", n, n)
     return {"rows_read": n, "rows_written": n}
@@ -190,10 +228,10 @@ def clean_customers_job(wh: Warehouse, dates: Iterable | None = None) -> dict:
 
 def clean_products_job(wh: Warehouse, dates: Iterable | None = None) -> dict:
     """Bronze -> silver products for the given snapshot dates (None = all)."""
-    bronze = select_batches(wh.bronze("product_snapshots"), dates)
-    src, seen = _count(bronze, "products_read")
+    dates = None if dates is None else list(dates)
+    src, seen = _count(select_batches(wh.bronze("product_snapshots"), dates), "products_read")
     out, kept = _count(conform.clean_products(src), "products_kept")
-    replace_partitions(out, wh.path("silver_products"), ["ingestion_date"], bronze)
+    _write_snapshots(wh, out, "silver_products", dates)
     r, k = seen.get.get("rows", 0), kept.get.get("rows", 0)
     log.info("clean_products: read %d, kept %d, dropped %d", r, k, r - k)
     return {"rows_read": r, "rows_kept": k, "rows_dropped": r - k}
@@ -204,43 +242,21 @@ def clean_orders_job(wh: Warehouse) -> dict:
     src, seen = _count(wh.bronze("order_lines"), "orders_read")
     out, wrote = _count(conform.clean_orders(src), "orders_written")
     rewrite_partitioned(out, wh.path("silver_orders"), SILVER_ORDER_PARTITIONS)
+    silver_updates.forget_seen_lines(wh)
     r, w = seen.get.get("rows", 0), wrote.get.get("rows", 0)
     log.info("clean_orders: read %d, repeats removed %d, wrote %d", r, r - w, w)
     return {"rows_read": r, "repeats_removed": r - w, "rows_written": w}
 
 
-def incremental_order_rows(cleaned_batch: DataFrame, silver: DataFrame, batch_date,
-                           batch_hour: int) -> DataFrame:
-    """Cleaned lines of one batch minus lines already in silver from
-    earlier batches (null-safe on the five line columns)."""
-    d = F.lit(batch_date).cast("date")
-    earlier = silver.filter((F.col("ingestion_date") < d) | (
-        (F.col("ingestion_date") == d) & (F.col("ingestion_hour") < F.lit(int(batch_hour)))))
-    return conform.unseen_lines(cleaned_batch, earlier)
-
-
 def clean_orders_incremental_job(wh: Warehouse, batch_date, batch_hour: int) -> DataFrame:
-    """Clean one landed batch into silver without rebuilding it; replaces
-    only that batch's partition, so a rerun is idempotent."""
-    batch = select_batches(wh.bronze("order_lines"), [(batch_date, batch_hour)],
-                           ("ingestion_date", "ingestion_hour"))
-    silver = if_exists(wh.silver_orders)
-    if silver is None:
-        silver = wh.spark.createDataFrame([], conform_silver_schema())
-    cleaned = conform.clean_orders(batch).persist()
-    try:
-        rows = incremental_order_rows(cleaned, silver, batch_date, batch_hour)
-        replace_partitions(rows, wh.path("silver_orders"), SILVER_ORDER_PARTITIONS, batch)
-    finally:
-        cleaned.unpersist()
-    d = F.lit(batch_date).cast("date")
-    return wh.silver_orders().filter((F.col("ingestion_date") == d)
-                                     & (F.col("ingestion_hour") == int(batch_hour)))
-
-
-def conform_silver_schema() -> str:
-    return ("InvoiceNo string, StockCode string, Quantity int, InvoiceDate timestamp, "
-            "CustomerID string, ingestion_date date, ingestion_hour int, is_cancellation boolean")
+    """Clean one landed batch into silver; returns the rows it has there.
+
+    The batch is compared with the seen lines of its own invoice days, not with
+    the history.  In order of delivery only its own partition is written; a
+    late or corrected batch also takes over, or gives back, copies."""
+    stamp = batch_stamps([(batch_date, batch_hour)], SILVER_ORDER_PARTITIONS)
+    silver_updates.update_silver_orders(wh, stamp)
+    return select_batches(wh.silver_orders(), stamp, SILVER_ORDER_PARTITIONS)
 
 
 def quarantine_orders_job(wh: Warehouse) -> DataFrame:
@@ -262,20 +278,26 @@ def quarantine_products_job(wh: Warehouse) -> DataFrame:
 
 # --- gold -------------------------------------------------------------------
 
+def fact_month(date_key: str = "date_key"):
+    """The part of the fact that a line is stored in: its month, 0 if undated."""
+    return F.coalesce(F.floor(F.col(date_key) / 100), F.lit(0)).cast("int")
+
+
 def build_dims_and_fact(wh: Warehouse) -> dict:
-    """Publish the dimensions, then the fact built from the published ones.
+    """Build the dimensions and the fact, and publish them together.
 
     Silver orders are listed once for the whole step (a partitioned table's
     listing is the costly part of opening it)."""
     silver_orders, seen = _count(wh.silver_orders(), "silver_orders_read")
-    counts = {
-        "dim_customer": wh.publish(retail.build_dim_customer(wh.silver_customers()), "dim_customer"),
-        "dim_product": wh.publish(retail.build_dim_product(wh.silver_products()), "dim_product"),
-        "dim_date": wh.publish(star.build_dim_date(silver_orders), "dim_date"),
-    }
-    fact = star.build_fact_orders(silver_orders, wh.gold("dim_product"), wh.gold("dim_customer"),
+    build, counts = {}, {}
+    for name, df in (("dim_customer", retail.build_dim_customer(wh.silver_customers())),
+                     ("dim_product", retail.build_dim_product(wh.silver_products())),
+                     ("dim_date", star.build_dim_date(silver_orders))):
+        build[name], counts[name] = wh.write_gold(df, name)
+    fact = star.build_fact_orders(silver_orders, wh.gold("dim_product", build), wh.gold("dim_customer", build),
                                   hot_codes=lambda: joins.hot_keys(wh.silver_orders(), "StockCode"))
-    counts["fact_orders"] = wh.publish(fact, "fact_orders")
+    build["fact_orders"], counts["fact_orders"] = wh.write_gold(fact, "fact_orders", fact_month())
+    publish(wh.spark, wh.gold_root, build)
     log.info("fact_orders: %d silver lines, %d dropped without a current product",
              seen.get.get("rows", 0), seen.get.get("rows", 0) - counts["fact_orders"])
     return counts
@@ -347,12 +369,12 @@ def clean_orders_incremental(spark: SparkSession, feed_dir: str) -> DataFrame:
     wh = Warehouse.fresh(spark, "clean_orders_incremental")
     land_feed(wh, feed_dir, "order_lines")
     bronze = wh.bronze("order_lines")
-    last = bronze.groupBy().agg(F.max(F.struct("ingestion_date", "ingestion_hour")).alias("b")).first()["b"]
-    earlier = bronze.filter(F.struct("ingestion_date", "ingestion_hour") < F.struct(
-        F.lit(last["ingestion_date"]), F.lit(last["ingestion_hour"])))
-    rewrite_partitioned(conform.clean_orders(earlier), wh.path("silver_orders"),
-                        SILVER_ORDER_PARTITIONS)
-    return clean_orders_incremental_job(wh, last["ingestion_date"], last["ingestion_hour"])
+    last = bronze.agg(F.max(F.struct(*SILVER_ORDER_PARTITIONS)).alias("b")).first()["b"]
+    if last is None:
+        return wh.silver_orders()
+    earlier = bronze.filter(F.struct(*SILVER_ORDER_PARTITIONS) < F.struct(F.lit(last[0]), F.lit(last[1])))
+    rewrite_partitioned(conform.clean_orders(earlier), wh.path("silver_orders"), SILVER_ORDER_PARTITIONS)
+    return clean_orders_incremental_job(wh, *last)
 
 
 def quarantine_orders(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -496,7 +518,8 @@ class StoredMart(retail.RetailMart):
         self.silver_customers = wh.silver_customers()
         self.silver_products = wh.silver_products()
         self.silver_orders = wh.silver_orders()
-        self.dim_customer = wh.gold("dim_customer")
-        self.dim_product = wh.gold("dim_product")
-        self.dim_date = wh.gold("dim_date")
-        self.fact_orders = wh.gold("fact_orders")
+        build = wh.published()  # resolved once, so all are of one build
+        self.dim_customer = wh.gold("dim_customer", build)
+        self.dim_product = wh.gold("dim_product", build)
+        self.dim_date = wh.gold("dim_date", build)
+        self.fact_orders = wh.gold("fact_orders", build)

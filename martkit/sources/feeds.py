@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
 
@@ -47,18 +47,19 @@ def read_feed(spark: SparkSession, feed_dir: str, name: str) -> DataFrame:
 
 
 def read_raw_csv(spark: SparkSession, path: str, columns: Iterable[str] | None = None,
-                 **options) -> DataFrame:
-    """Headered CSV as strings: no inference, no renaming.
+                 line_sep: str = "\n", **options) -> DataFrame:
+    """Headered CSV as text: every field as delivered, an empty one as null.
 
-    ``columns`` fixes an all-string schema (recommended for production);
-    other reader options pass through.
-    """
-    reader = spark.read.option("header", True)
-    for k, v in options.items():
-        reader = reader.option(k, v)
-    if columns is not None:
-        reader = reader.schema(StructType(_strings(*columns)))
-    return reader.csv(path)
+    Quoted fields may hold commas, line breaks and quotes, each quote doubled;
+    a backslash is a character like any other.  Columns are matched by the
+    names in the header.  ``columns`` chooses and orders them; one that the
+    files lack is null.  Files whose headers differ can't be read together:
+    Spark then stops instead of mixing columns up.  Other reader options pass through."""
+    plain = {"header": True, "multiLine": True, "quote": '"', "escape": '"', "lineSep": line_sep} | options
+    header = spark.read.options(**plain).csv(path).columns
+    raw = spark.read.options(enforceSchema=False, **plain).schema(StructType(_strings(*header))).csv(path)
+    return raw.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) if c in raw.columns
+                        else F.lit(None).cast("string").alias(c) for c in columns or header])
 
 
 def stamp_ingestion(df: DataFrame, at: _dt.datetime | None = None,
@@ -89,13 +90,20 @@ def select_batches(df: DataFrame, batches: Iterable | None,
         return df.limit(0)
     if len(columns) == 1:
         return df.filter(F.col(columns[0]).isin([_as_date(b) for b in batches]))
-    cond: Column | None = None
-    for b in batches:
-        c = (F.col(columns[0]) == F.lit(_as_date(b[0]))) & (F.col(columns[1]) == F.lit(int(b[1])))
-        cond = c if cond is None else (cond | c)
+    hours: dict[_dt.date, set[int]] = {}
+    for day, hour in batches:
+        hours.setdefault(_as_date(day), set()).add(int(hour))
+    cond = F.lit(False)
+    for day, of in hours.items():
+        cond = cond | ((F.col(columns[0]) == F.lit(day)) & F.col(columns[1]).isin(sorted(of)))
     return df.filter(cond)
 
 
+def batch_stamps(batches: Iterable, by: tuple[str, ...]) -> list[tuple]:
+    """Deliveries as tuples of their partition values."""
+    return [(_as_date(b),) if len(by) == 1 else (_as_date(b[0]), int(b[1])) for b in batches]
+
+
 def _as_date(v):
     if isinstance(v, _dt.date):
         return v

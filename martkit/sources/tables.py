@@ -6,21 +6,24 @@ Two write disciplines:
   partitions present in the data (dynamic partition overwrite), so landing a
   delivery again is idempotent and other deliveries survive.  A full rebuild
   uses ``rewrite_partitioned``.
-* **Published tables** (gold): each build is written to its own folder and
-  then published by appending one commit record.  Readers resolve the newest
-  committed build, so they never see a table that mixes two builds, and a
-  build that stops half-way is simply never published.  Older builds stay on
-  disk until an operator prunes them.
+* **Published tables** (gold): a build writes its tables to new folders and
+  then appends one commit record, which names the folders of every gold table.
+  Readers resolve the newest record once, so they never see tables of two
+  builds together, and a build that stops half-way is simply never published.
+  A table can consist of parts; a later build then writes some parts anew
+  and takes over the others.  Older builds stay on disk until an operator
+  prunes them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from martkit.session import new_build_id
 
@@ -51,14 +54,35 @@ def rewrite_partitioned(df: DataFrame, path: str, by: Sequence[str]) -> None:
      .partitionBy(*by).parquet(path))
 
 
-def replace_partitions(df: DataFrame, path: str, by: Sequence[str], processed: DataFrame) -> None:
-    """Replace the partitions named in ``processed``, also those for which
-    ``df`` has no row left; keep the others."""
+def replace_partitions(df: DataFrame, path: str, by: Sequence[str], stamps: Iterable[tuple]) -> None:
+    """Replace the partitions ``stamps``, also those for which ``df`` has no row
+    left; keep the others.  Partitions that still hold their old files after the
+    write got no row, so ``df`` is computed only once."""
+    stamps = {tuple(s) for s in stamps}
+    before = _files(df, path, by, stamps)
     write_partitions(df, path, by)
-    emptied = processed.select(*by).distinct().join(df.select(*by).distinct(), list(by), "left_anti").collect()
-    nothing = df.drop(*by).limit(0)
-    for row in emptied:  # one per delivery without a usable row
-        folder = "/".join(f"{c}={row[c]}" for c in by)
+    after = _files(df, path, by, stamps) if before else {}
+    clear_partitions(df, path, by, [s for s in stamps if before.get(s) and before[s] == after.get(s)])
+
+
+def _files(like: DataFrame, path: str, by: Sequence[str], stamps: set[tuple]) -> dict[tuple, set[str]]:
+    """The names of the files in some partitions that have rows."""
+    types = {f.name: f.dataType for f in like.schema.fields}
+    schema = StructType([StructField(c, types[c]) for c in by])
+    table = if_exists(lambda: like.sparkSession.read.schema(schema).parquet(path))
+    found: dict[tuple, set[str]] = {}
+    if table is not None and stamps:
+        names = table.where(F.col(by[0]).isin([*{s[0] for s in stamps}])).select(*by, "_metadata.file_name").distinct()
+        for *stamp, name in names.collect():
+            found.setdefault(tuple(stamp), set()).add(name)
+    return {s: found[s] for s in stamps if s in found}
+
+
+def clear_partitions(like: DataFrame, path: str, by: Sequence[str], stamps: Iterable[tuple]) -> None:
+    """Leave the given partitions without rows: deliveries of which nothing remains."""
+    nothing = like.drop(*by).limit(0)
+    for stamp in stamps:
+        folder = "/".join(f"{c}={v}" for c, v in zip(by, stamp, strict=True))
         nothing.write.mode("overwrite").parquet(f"{path}/{folder}")
 
 
@@ -84,32 +108,55 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType | None =
     return df
 
 
-def publish_table(df: DataFrame, root: str, name: str) -> str:
-    """Write a full build of table ``name`` and publish it atomically.
+def write_build(df: DataFrame, root: str, name: str, part: Column | None = None) -> dict:
+    """Write a build of gold table ``name`` that nobody reads yet; ``publish``
+    takes what this returns.  ``part`` splits the table into parts."""
+    folder = f"{name}/{new_build_id()}"
+    if part is None:
+        df.write.mode("errorifexists").parquet(f"{root}/{folder}")
+        return {"schema": df.schema.json(), "folders": {"": folder}}
+    (_cluster(df.withColumn("_part", part.cast("string")), ["_part"])
+     .write.mode("errorifexists").partitionBy("_part").parquet(f"{root}/{folder}"))
+    written = df.sparkSession.read.schema("_part string").parquet(f"{root}/{folder}").distinct().collect()
+    return {"schema": df.schema.json(), "folders": {r[0]: f"{folder}/_part={r[0]}" for r in written}}
 
-    Returns the build id.  The commit record is one small Parquet file
-    appended after the data write has committed.
-    """
-    spark = df.sparkSession
+
+def publish(spark: SparkSession, root: str, tables: dict[str, dict]) -> None:
+    """Publish tables together by one commit record; others stay as they are.
+
+    The record is one small file, appended after all data is committed."""
     build = new_build_id()
-    df.write.mode("errorifexists").parquet(f"{root}/{name}/{build}")
-    commit = spark.range(1).select(F.lit(name).alias("table_name"), F.lit(build).alias("build_id"))
-    commit.coalesce(1).write.mode("append").parquet(f"{root}/{COMMITS}")
-    return build
+    rows = [(build, name, t["schema"], t["folders"]) for name, t in (published(spark, root) | tables).items()]
+    (spark.createDataFrame(rows, "build_id string, table_name string, schema string, folders map<string,string>")
+     .coalesce(1).write.mode("append").parquet(f"{root}/{COMMITS}"))
 
 
-def latest_build(spark: SparkSession, root: str, name: str) -> str | None:
-    """Newest published build id of ``name`` (a one-value metadata read)."""
+def published(spark: SparkSession, root: str) -> dict[str, dict]:
+    """All gold tables of the newest build: a few rows of metadata."""
     commits = if_exists(lambda: spark.read.parquet(f"{root}/{COMMITS}"))
     if commits is None:
-        return None
-    row = commits.filter(F.col("table_name") == name).agg(F.max("build_id")).first()
-    return row[0] if row else None
+        return {}
+    newest = commits.agg(F.max("build_id")).first()[0]
+    return {r.table_name: {"schema": r.schema, "folders": r.folders}
+            for r in commits.where(F.col("build_id") == newest).select("table_name", F.col("schema"), "folders").collect()}
+
+
+def read_build(spark: SparkSession, root: str, table: dict) -> DataFrame:
+    """A table as written by ``write_build`` or named by ``published``."""
+    schema = StructType.fromJson(json.loads(table["schema"]))
+    if not table["folders"]:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{root}/{f}" for f in table["folders"].values()])
+
+
+def publish_table(df: DataFrame, root: str, name: str) -> None:
+    """Write a full build of table ``name`` and publish it."""
+    publish(df.sparkSession, root, {name: write_build(df, root, name)})
 
 
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The newest published build of ``name``."""
-    build = latest_build(spark, root, name)
-    if build is None:
+    tables = published(spark, root)
+    if name not in tables:
         raise FileNotFoundError(f"table {name!r} has no published build under {root}")
-    return spark.read.parquet(f"{root}/{name}/{build}")
+    return read_build(spark, root, tables[name])
