@@ -15,7 +15,7 @@ from martkit.functions.parse import (
 )
 from martkit.functions.keys import surrogate_key
 from martkit.functions.calendar import date_key, calendar_attributes
-from martkit.functions.money import amount, cents
+from martkit.functions.money import amount, cents, exact_sums, exact_total
 
 __all__ = [
     "trim_spaces",
@@ -32,4 +32,6 @@ __all__ = [
     "calendar_attributes",
     "amount",
     "cents",
+    "exact_sums",
+    "exact_total",
 ]

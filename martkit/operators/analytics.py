@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martkit.functions.money import amount, cents
+from martkit.functions.money import amount, cents, exact_sums, exact_total
 from martkit.operators.joins import salted_join
 
 UNKNOWN_KEY = -1
@@ -46,11 +46,11 @@ def approx_top_countries_by_customers(dim_customer: DataFrame, k: int = 10,
 
 
 def revenue_by_country(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
-    """Net revenue per current customer country, Unknown included."""
-    per_key = fact.groupBy("customer_key").agg(F.sum("revenue").alias("_rev"))
+    """Net revenue per current customer country, Unknown included, exact to the cent."""
+    per_key = fact.groupBy("customer_key").agg(*exact_sums(F.col("revenue"), "_rev"))
     cur = dim_customer.filter(F.col("is_current")).select("customer_key", "country")
     joined = per_key.join(cur, "customer_key", "inner")
-    out = joined.groupBy("country").agg(cents(F.sum("_rev")).alias("total_revenue"))
+    out = joined.groupBy("country").agg(cents(exact_total("_rev")).alias("total_revenue"))
     return out.orderBy(F.col("total_revenue").desc_nulls_last(), F.col("country").asc_nulls_last())
 
 
@@ -278,12 +278,12 @@ def stock_turnover_by_month(fact_point_in_time: DataFrame, dim_product: DataFram
                .withColumn("year", (F.col("date_key") / 10000).cast("int"))
                .withColumn("month", ((F.col("date_key") / 100).cast("int") % 100))
                .groupBy("product_key", "year", "month")
-               .agg(F.sum(F.col("unit_price").cast("decimal(38,12)")).alias("_psum"),
+               .agg(F.sum("unit_price").alias("_psum"),
                     F.count("unit_price").alias("_pn"), F.sum("quantity").alias("_qty"),
                     F.count(F.lit(1)).alias("_lines"), F.sum("revenue").alias("_rev")))
     codes = dim_product.select("product_key", "stock_code")
     per_code = per_key.join(codes, "product_key", "inner").groupBy("stock_code", "year", "month").agg(
-        F.round(F.sum("_psum") / F.sum("_pn"), 6).cast("double").alias("avg_unit_price"),
+        F.round(F.sum("_psum") / F.sum("_pn"), 6).alias("avg_unit_price"),
         F.sum("_qty").cast("bigint").alias("net_quantity"),
         F.sum("_lines").cast("bigint").alias("lines"), amount(F.sum("_rev")).alias("net_revenue"))
     return per_code.select("stock_code", F.col("year").cast("int"), F.col("month").cast("int"),

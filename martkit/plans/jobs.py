@@ -179,6 +179,31 @@ def land_csv(wh: Warehouse, csv_path: str, feed: str, at=None) -> int:
     return n
 
 
+def land_csv_deliveries(wh: Warehouse, folder: str, feed: str) -> int:
+    """Land all CSV deliveries of ``feed`` under ``folder``; returns the rows landed.
+
+    Each delivery has a folder ``delivered=<UTC hour>``, such as
+    ``delivered=2026-01-31T07``, and replaces what was landed for that time."""
+    by = BATCH_COLUMNS[feed]
+    business = [f.name for f in FEED_SCHEMAS[feed].fields if f.name not in by]
+    time = F.to_timestamp("delivered", "yyyy-MM-dd'T'HH")
+    stamps = {"ingestion_date": F.to_date(time), "ingestion_hour": F.hour(time).cast("int")}
+    raw = read_raw_csv(wh.spark, folder, [*business, "delivered"])
+    counted, obs = _count(raw.select(*business, *[stamps[c].alias(c) for c in by]), f"land_csv_{feed}")
+    write_partitions(counted, wh.path(BRONZE[feed]), by)
+    n = obs.get.get("rows", 0)
+    log.info("landed %s from CSV: %d rows", feed, n)
+    return n
+
+
+def landed_feeds(wh: Warehouse) -> DataFrame:
+    """The three bronze tables as one; columns that a feed lacks are null."""
+    parts = [wh.bronze(feed).select(F.lit(feed).alias("feed"), "*") for feed in BRONZE]
+    whole = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
+    return whole.select("feed", "CustomerID", "Country", "StockCode", "Description", "UnitPrice", "InvoiceNo", "Quantity",
+                        "InvoiceDate", "ingestion_date", "ingestion_hour")
+
+
 def _ingest(spark: SparkSession, feed_dir: str, feed: str, warehouse: Warehouse | None,
             batches) -> DataFrame:
     wh = warehouse or Warehouse.fresh(spark, f"ingest_{feed}")
@@ -506,20 +531,29 @@ def data_quality_report(spark: SparkSession, feed_dir: str) -> DataFrame:
     return wh.gold("data_quality_report")
 
 
-class StoredMart(retail.RetailMart):
-    """The layers of a built warehouse: bronze and silver tables as written,
-    dimensions and fact as last published.  Operators and reports that take
-    a ``RetailMart`` then read stored tables instead of rebuilding them."""
+class GoldMart(retail.RetailMart):
+    """The dimensions and the fact of a warehouse, all of its newest build.  That
+    is settled when the object is made; later builds don't show in it."""
 
     def __init__(self, wh: Warehouse):
-        super().__init__(wh.bronze("customer_snapshots"), wh.bronze("product_snapshots"),
-                         wh.bronze("order_lines"))
         self.warehouse = wh
-        self.silver_customers = wh.silver_customers()
-        self.silver_products = wh.silver_products()
-        self.silver_orders = wh.silver_orders()
-        build = wh.published()  # resolved once, so all are of one build
+        build = wh.published()
         self.dim_customer = wh.gold("dim_customer", build)
         self.dim_product = wh.gold("dim_product", build)
         self.dim_date = wh.gold("dim_date", build)
         self.fact_orders = wh.gold("fact_orders", build)
+
+
+class StoredMart(GoldMart):
+    """All layers of a built warehouse: bronze and silver tables as written,
+    dimensions and fact as last published.  Operators and reports that take
+    a ``RetailMart`` then read stored tables instead of rebuilding them."""
+
+    def __init__(self, wh: Warehouse):
+        super().__init__(wh)
+        self.bronze_customers = wh.bronze("customer_snapshots")
+        self.bronze_products = wh.bronze("product_snapshots")
+        self.bronze_orders = wh.bronze("order_lines")
+        self.silver_customers = wh.silver_customers()
+        self.silver_products = wh.silver_products()
+        self.silver_orders = wh.silver_orders()

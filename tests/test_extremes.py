@@ -7,7 +7,9 @@ import os
 from pyspark.sql import functions as F
 
 from martkit.functions import parse_double, parse_int, parse_timestamp
-from martkit.plans import reports
+from martkit.operators import analytics
+from martkit.plans import jobs, reports
+from martkit.plans.retail import RetailMart
 from martkit.sources.feeds import stamp_ingestion
 from tests.helpers import rows, write_feeds
 
@@ -30,10 +32,20 @@ def test_reports_survive_an_extreme_price(spark, scratch):
     assert math.isclose(totals["1"], 3e33) and totals["2"] == 0.125
     assert math.isclose(rows(reports.revenue_by_country(spark, feeds))[0][1], 3e33)
     assert reports.price_vs_sales_volume(spark, feeds).count() == 2
+    turnover = jobs.fact_orders_point_in_time(spark, feeds)
+    assert analytics.stock_turnover_by_month(turnover, RetailMart.from_feeds(spark, feeds).dim_product).count() == 2
     mean = rows(reports.price_resolution_candidates(spark, feeds).select("mean_price"))
     assert math.isclose(mean[0][0], 5 / 3)
 
 
+def test_revenue_is_exact_beside_large_amounts(spark):
+    dim = spark.createDataFrame([(1, "Malta", True), (2, "Malta", True), (3, "Oman", True)], "customer_key long, country string, is_current boolean")
+    fact = spark.createDataFrame([(1, 1e16), (2, 1.0), (1, -1e16), (2, None), (3, None), (1, 0.01)], "customer_key long, revenue double")
+    assert rows(analytics.revenue_by_country(fact, dim)) == [("Malta", 1.01), ("Oman", None)]
+    tenths = spark.range(300_000).select(F.lit(1).cast("long").alias("customer_key"), F.lit(0.1).alias("revenue"))
+    assert rows(analytics.revenue_by_country(tenths, dim)) == [("Malta", 30_000.0)]
+
+
 def test_key_cardinality_of_an_empty_feed(spark, scratch):
     got = rows(reports.key_cardinality(spark, write_feeds(spark, os.path.join(scratch, "none"))))
     assert got and all(r[2:] == (0, 0, 0, 0) for r in got)
