@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from martkit.llm.stored import stored
 
-REMEMBERED = 500_000  # words a task remembers the ids of
+REMEMBERED = 300_000  # words a task remembers the ids of
 TOGETHER = 100  # texts whose new words are looked up at once
 GROUP_PIECES = 8_000  # pieces that are packed together
 
