@@ -89,7 +89,11 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def read(self, name: str, schema=None) -> DataFrame:
-        return read_partitioned(self.spark, self.path(name), schema)
+        """A layer table.  With a ``schema``, one that nothing was written to yet is empty."""
+        table = if_exists(lambda: read_partitioned(self.spark, self.path(name), schema))
+        if table is None and schema is None:
+            raise FileNotFoundError(f"no table {name!r} under {self.root}")
+        return self.spark.createDataFrame([], schema) if table is None else table
 
     @property
     def gold_root(self) -> str:

@@ -3,7 +3,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from martkit.plans import jobs, reports
+from martkit.plans import jobs, refresh, reports
 from martkit.plans.jobs import Warehouse
 from martkit.sources.tables import publish_table, read_published
 from tests.helpers import rows, write_feeds
@@ -119,6 +119,55 @@ def test_csv_delivery_lands_as_text_and_reruns_replace(spark, scratch):
                           ("C536379", "D", "n/a", "12/1/2025 9:41", None, dt.date(2026, 1, 2), 14)], key=str)
 
 
+def test_quoted_csv_fields_and_reordered_headers(spark, scratch):
+    # Made-up product names with every character that CSV files quote, or that readers tend to change.
+    names = ['MAT 17" RED, LARGE', "two\nlines", "carriage\r\nreturn", "back\\slash\\", '"', " padded ", "é½", '\\"']
+    at = {"2025-12-31T23": names, "2026-01-01T00": ["late"]}
+    folder = os.path.join(scratch, "csv")
+    quote = lambda text: '"' + text.replace('"', '""') + '"'
+    for hour, texts in at.items():
+        os.makedirs(os.path.join(folder, f"delivered={hour}"))
+        with open(os.path.join(folder, f"delivered={hour}", "p.csv"), "w", newline="", encoding="utf-8") as fh:
+            fh.write("UnitPrice,Description,StockCode\n")
+            fh.writelines(f'2.5,{quote(t)},""\n' for t in texts)
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    for _ in range(2):
+        assert jobs.land_csv_deliveries(wh, folder, "product_snapshots") == 9
+    want = [(None, t, "2.5", dt.date.fromisoformat(hour[:10])) for hour, texts in at.items() for t in texts]
+    assert sorted(rows(wh.bronze("product_snapshots")), key=repr) == sorted(want, key=repr)
+
+
+def test_an_empty_redelivery_clears_its_partition(spark, scratch):
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    jobs.run_mart(spark, _feeds(spark, os.path.join(scratch, "f1")), wh)
+    nothing = write_feeds(spark, os.path.join(scratch, "f2"))
+    jobs.land_feed(wh, nothing, "customer_snapshots", [D1])
+    jobs.land_feed(wh, nothing, "order_lines", [(D1, 11)])
+    jobs.clean_customers_job(wh, [D1])
+    jobs.clean_orders_job(wh)
+    assert rows(wh.bronze("customer_snapshots")) == rows(wh.silver_customers()) == [("2", "DE", D2)]
+    assert wh.bronze("order_lines").count() == wh.silver_orders().count() == 1
+
+
+def test_a_mart_without_any_delivery(spark, scratch):
+    empty = write_feeds(spark, os.path.join(scratch, "none"))
+    counts = dict(rows(jobs.build_mart(spark, empty)))
+    assert counts.pop("dim_customer") == 1 and not any(counts.values())
+    assert jobs.clean_orders_incremental(spark, empty).count() == 0
+    for merge in (jobs.merge_customer_snapshot, jobs.merge_product_snapshot):
+        assert merge(spark, empty).where("valid_from is not null").count() == 0
+
+
+def test_refreshed_reports_equal_those_of_the_feeds(spark, scratch):
+    feed_dir = _feeds(spark, os.path.join(scratch, "feeds"))
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    jobs.run_mart(spark, feed_dir, wh)
+    totals = {r.report: r[1:] for r in refresh.refresh_stored_reports(wh).collect()}
+    assert len(totals) == 7 and totals["top_product_price_drops"] == (0, None) and totals["revenue_by_month"] == (1, 7.5)
+    for name in ("revenue_by_country", "invoice_totals"):
+        assert sorted(rows(refresh.stored_report(wh, name)), key=repr) == sorted(rows(getattr(reports, name)(spark, feed_dir)), key=repr)
+
+
 def test_stored_mart_answers_like_the_lazy_one(spark, scratch):
     from martkit.operators import analytics
     from martkit.plans.retail import RetailMart
