@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -328,3 +328,30 @@ def approx_distinct_profile(df: DataFrame, table_name: str, rsd: float = 0.01) -
         F.lit(table_name).alias("table_name"), "column_name",
         F.col("approx_distinct").cast("bigint"))
 
+
+SKETCH_SIZE = 14  # 2^14 registers, at most 16 KB: a standard error of 0.8%
+
+
+def delivery_profiles(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per delivery date and column: rows, null-or-blank values, and a
+    sketch of the distinct values that can be merged with those of other deliveries."""
+    text = {f.name: isinstance(f.dataType, StringType) for f in df.schema.fields}
+    aggs = []
+    for i, c in enumerate(columns):
+        # Sketches leave out empty text, but not its hash.
+        value = F.when(F.col(c).isNotNull(), F.xxhash64(c))
+        aggs += [F.count_if(_blank(F.col(c), text[c])).alias(f"_b{i}"), F.hll_sketch_agg(value, SKETCH_SIZE).alias(f"_s{i}")]
+    entries = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_b{i}").alias("null_or_blank"),
+                                 F.col(f"_s{i}").alias("sketch")) for i, c in enumerate(columns)])
+    return (df.groupBy("ingestion_date").agg(F.count(F.lit(1)).alias("row_count"), *aggs)
+            .select("ingestion_date", "row_count", F.inline(entries)))
+
+
+def running_profile(profiles: DataFrame, table_name: str) -> DataFrame:
+    """Estimated distinct values of each delivery, and of all deliveries up to it,
+    from the sketches of ``delivery_profiles`` alone."""
+    upto = Window.partitionBy("column_name").orderBy("ingestion_date").rowsBetween(Window.unboundedPreceding, 0)
+    return profiles.select(
+        F.lit(table_name).alias("table_name"), "ingestion_date", "column_name", "row_count", "null_or_blank",
+        F.hll_sketch_estimate("sketch").alias("approx_distinct"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch").over(upto)).alias("approx_distinct_to_date"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions import normalize_code, trim_spaces, parse_int, parse_double
-from martkit.operators import analytics, baskets, profiling, quality, star
+from martkit.operators import analytics, baskets, forecast, profiling, quality, star
 from martkit.operators.history import snapshot_conflicts
 from martkit.plans.retail import RetailMart
 from martkit.sources.feeds import read_feed
@@ -114,6 +114,24 @@ def match_cancellations(spark: SparkSession, feed_dir: str) -> DataFrame:
     return baskets.match_cancellations(_mart(spark, feed_dir).silver_orders)
 
 
+def forecast_demand(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Unit sales forecast for the latest month, beside what was sold, and for the coming one.
+
+    ``forecast_accuracy`` sums up how good the first was."""
+    return forecast.judged_forecasts(_mart(spark, feed_dir).silver_orders).select(
+        "stock_code", "month", "actual_units", "forecast_units")
+
+
+def forecast_accuracy(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Total error of the demand forecast for the latest month, beside that of the simple forecast."""
+    return forecast.forecast_accuracy(forecast.judged_forecasts(_mart(spark, feed_dir).silver_orders))
+
+
+def unusual_quantities(spark: SparkSession, feed_dir: str, factor: int = 100) -> DataFrame:
+    """Order lines far beyond the usual quantity of their product."""
+    return quality.unusual_quantities(_mart(spark, feed_dir).silver_orders, factor)
+
+
 def compare_snapshots(spark: SparkSession, feed_dir: str) -> DataFrame:
     """How each customer and product delivery differs from the one before."""
     m = _mart(spark, feed_dir)
