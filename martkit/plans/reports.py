@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions import normalize_code, trim_spaces, parse_int, parse_double
-from martkit.operators import analytics, baskets, forecast, profiling, quality, star
+from martkit.operators import analytics, baskets, forecast, marketing, profiling, quality, star
 from martkit.operators.history import snapshot_conflicts
 from martkit.plans.retail import RetailMart
 from martkit.sources.feeds import read_feed
@@ -132,6 +132,18 @@ def unusual_quantities(spark: SparkSession, feed_dir: str, factor: int = 100) ->
     return quality.unusual_quantities(_mart(spark, feed_dir).silver_orders, factor)
 
 
+def segment_customers(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Every customer scored by how recently, how often and for how much they buy."""
+    m = _mart(spark, feed_dir)
+    return marketing.segment_customers(m.fact_orders, m.dim_customer)
+
+
+def price_elasticity(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """How strongly each product's sales react to its price."""
+    m = _mart(spark, feed_dir)
+    return marketing.price_elasticity(m.fact_orders_point_in_time, m.dim_product)
+
+
 def compare_snapshots(spark: SparkSession, feed_dir: str) -> DataFrame:
     """How each customer and product delivery differs from the one before."""
     m = _mart(spark, feed_dir)
