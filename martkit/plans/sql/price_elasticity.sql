@@ -5,7 +5,7 @@ FROM silver_orders o
 JOIN dim_product p ON p.stock_code = o.StockCode
   AND p.valid_from <= CAST(o.InvoiceDate AS DATE)
   AND (p.valid_to IS NULL OR CAST(o.InvoiceDate AS DATE) <= p.valid_to)
-WHERE coalesce(NOT o.is_cancellation, true) AND o.Quantity > 0 AND p.unit_price > 0
+WHERE NOT o.is_cancellation AND o.Quantity > 0 AND p.unit_price > 0
 GROUP BY p.stock_code, month
 )
 SELECT stock_code, CAST(count(*) AS BIGINT) AS months, round(regr_slope(ln(units), ln(price)), 4) AS elasticity,
