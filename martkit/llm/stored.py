@@ -4,16 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martkit.session import run_dir
+from martkit.sources.tables import stored
 
-
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to a new folder of the cluster's shared directory and read
-    it back.  Later steps then start from files, so they neither repeat the
-    work nor depend on the executors that did it."""
-    path = run_dir(df.sparkSession, label)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["stored", "drop_stored"]
 
 
 def drop_stored(spark: SparkSession, df: DataFrame) -> None:
