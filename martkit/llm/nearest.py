@@ -20,8 +20,10 @@ def _packer(block_rows: int):
 
         def block(dims):
             ids, vectors = zip(*sorted(held.pop(dims), key=lambda r: r[0]), strict=True)
+            matrix = np.array(vectors, np.int64)
+            least = np.result_type(np.min_scalar_type(matrix.min()), np.min_scalar_type(matrix.max()), np.int16)
             return pd.DataFrame({"dims": [dims], "ids": [np.array(ids, np.int64).tobytes()],
-                                 "matrix": [np.array(vectors, np.int64).tobytes()]})
+                                 "matrix": [matrix.astype(least if least.kind == "i" else np.int64).tobytes()]})
         for pdf in batches:
             for i, v in zip(pdf.id, pdf.vector, strict=True):
                 held.setdefault(len(v), []).append((i, v))
@@ -32,6 +34,11 @@ def _packer(block_rows: int):
     return pack
 
 
+def _matrix(packed: bytes, rows: int, dims: int) -> np.ndarray:
+    """The matrix of a block, whose numbers have as many bytes as the largest needs."""
+    return np.frombuffer(packed, f"i{len(packed) // (rows * dims)}").reshape(rows, dims)
+
+
 def _blocks(rows: DataFrame, block_rows: int, label: str) -> DataFrame:
     packed = rows.mapInPandas(_packer(block_rows), "dims long, ids binary, matrix binary")
     return stored(packed.withColumn("no", F.monotonically_increasing_id()), label)
@@ -68,14 +75,43 @@ def _tile(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.
     return np.where(none, NO_SCORE, scores), np.where(none, NO_ID, ids[top])
 
 
+def _search(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int, width: int = 1024):
+    """Top lists of a tile, ``width`` rows at a time.  Ids rise, so a later row only
+    counts if it beats the last of a full list, which few do."""
+    rows, queries = rows.astype(np.int64, copy=False), queries.astype(np.int64, copy=False)
+    scores, near = _tile(queries, query_ids, rows[:width], ids[:width], k)
+    bound = rows.shape[1] * float(abs(queries).max(initial=0)) * float(abs(rows).max(initial=0))
+    exact = np.float32 if bound < 2 ** 24 else np.float64
+    wanted = queries.astype(exact)
+    for start in range(width, len(ids), width):
+        part, part_ids = rows[start:start + width], ids[start:start + width]
+        if scores.shape[1] < k or bound >= 2 ** 53:
+            more = _tile(queries, query_ids, part, part_ids, k)
+            scores, near = _best(np.concatenate([scores, more[0]], axis=1), np.concatenate([near, more[1]], axis=1), k)
+            continue
+        found = wanted @ part.T.astype(exact)
+        query, row = np.divmod(np.flatnonzero(found > scores[:, -1:].astype(exact)), len(part))
+        other = part_ids[row] != query_ids[query]
+        query, row = query[other], row[other]
+        better = np.unique(query)
+        of = np.concatenate([np.repeat(better, k), query])
+        score = np.concatenate([scores[better].ravel(), found[query, row].astype(np.int64)])
+        match = np.concatenate([near[better].ravel(), part_ids[row]])
+        order = np.lexsort((match, ~score, of))
+        first = order[np.searchsorted(of[order], better)[:, None] + np.arange(k)]
+        scores[better], near[better] = score[first], match[first]
+    return scores, near
+
+
 def top_matches(df: DataFrame, row_id: Column, vector: Column, is_query: Column, k: int,
-                block_rows: int = 4096, fan_in: int = 16) -> DataFrame:
+                block_rows: int = 32_768, fan_in: int = 16) -> DataFrame:
     """For each query its ``k`` best other rows by inner product: query_id,
     rank (from 1), match_id, score.  Ties go to the smaller id.
 
     ``vector`` is an array of integers.  Queries and rows are packed into
     blocks; each pair of blocks is a tile, one matrix product that keeps only
-    the best of its rows for each query.  The tiles' lists are then merged
+    the best of its rows for each query.  Each query block travels to every block of
+    rows, so few large blocks with small numbers move the least.  The tiles' lists are then merged
     ``fan_in`` at a time until each query has one.  Only vectors of the same
     length are compared.  Rows with a null id, a null vector or a null
     component take no part; scores beyond 64 bits stay at the limit; an empty
@@ -84,7 +120,7 @@ def top_matches(df: DataFrame, row_id: Column, vector: Column, is_query: Column,
                      is_query.alias("query")).where(
         "id is not null and vector is not null and size(vector) > 0 and not exists(vector, x -> x is null)")
     candidates = _blocks(rows.select("id", "vector"), block_rows, "search-rows")
-    queries = _blocks(rows.where("query").select("id", "vector"), block_rows, "search-queries")
+    queries = _blocks(rows.where("query").select("id", "vector").hint("rebalance"), block_rows, "search-queries")
     # Block numbers meet as small rows; each query block then travels to the row blocks it is due at.
     numbers = candidates.select("dims", F.col("no").alias("part"))
     due = (numbers.groupBy("dims").agg(F.sort_array(F.collect_list("part")).alias("parts")))
@@ -96,10 +132,9 @@ def top_matches(df: DataFrame, row_id: Column, vector: Column, is_query: Column,
         for pdf in batches:
             for r in pdf.itertuples():
                 ids, query_ids = np.frombuffer(r.ids, np.int64), np.frombuffer(r.query_ids, np.int64)
-                matrix = np.frombuffer(r.matrix, np.int64).reshape(len(ids), r.dims)
-                wanted = np.frombuffer(r.query_matrix, np.int64).reshape(len(query_ids), r.dims)
-                found = [_tile(wanted[i:i + 256], query_ids[i:i + 256], matrix, ids, k)
-                         for i in range(0, len(query_ids), 256)]
+                matrix, wanted = _matrix(r.matrix, len(ids), r.dims), _matrix(r.query_matrix, len(query_ids), r.dims)
+                found = [_search(wanted[i:i + 1024], query_ids[i:i + 1024], matrix, ids, k)
+                         for i in range(0, len(query_ids), 1024)]
                 scores, near = (np.concatenate(x) for x in zip(*found, strict=True))
                 yield pd.DataFrame({"queries": [r.queries], "part": [r.part], "query_ids": [r.query_ids],
                                     "ids": [near.tobytes()], "scores": [scores.tobytes()]})

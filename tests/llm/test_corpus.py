@@ -65,6 +65,16 @@ def test_search_equals_brute_force(spark, top):
     assert nearest.top_matches(df.limit(0), F.col("id"), F.col("v"), F.lit(True), k=4).count() == 0
 
 
+def test_a_search_by_parts_equals_one_of_all_rows():
+    rng = np.random.default_rng(4)
+    for most in (2, 100, 2 ** 28):
+        rows, ids = rng.integers(-most, most + 1, (90, 8)), np.arange(0, 270, 3)
+        scores, near = nearest._search(rows[:20], ids[:20], rows, ids, 5, width=16)
+        for q in range(20):
+            all_scores = sorted((-int(rows[q] @ rows[i]), int(ids[i])) for i in range(90) if i != q)
+            assert sorted(zip((-scores[q]).tolist(), near[q].tolist(), strict=True)) == all_scores[:5]
+
+
 def test_shards_are_even_gapless_and_compact(spark):
     rows = [(i, float(i % 50), i % 7 + 1, "same" if i % 3 == 0 else str(i)) for i in range(900)]
     df = spark.createDataFrame(rows, "id long, place double, bytes long, slot string")
