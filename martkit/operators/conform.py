@@ -7,8 +7,9 @@ expressions, so they stay inside whole-stage code generation.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martkit.functions import (
@@ -110,24 +111,30 @@ def batch_from_order(code, date_col: str = "ingestion_date", hour_col: str = "in
 
 
 def dedup_earliest(df: DataFrame, cols: Iterable[str] = ORDER_LINE_FIELDS,
-                   batch: Iterable[str] = BATCH) -> DataFrame:
+                   batch: Iterable[str] = BATCH, together: Iterable[str] = ()) -> DataFrame:
     """One row per distinct ``cols`` (nulls equal), carrying the earliest batch.
 
     The batch stamp is folded into one order-preserving long, so this plans
-    as a hash aggregate with map-side partial aggregation: repeated lines
-    collapse before the shuffle, and a hot line costs no task more than its
-    share.
+    as a hash aggregate.  Repeated lines collapse before the shuffle, unless
+    ``together`` names some of ``cols``: rows that agree on these then stay side by
+    side, here and in later shuffles, which compresses them far better.  Rows
+    where one of them is null are spread by all columns.
     """
-    cols = list(cols)
+    cols, together = list(cols), list(together)
     date_col, hour_col = list(batch)
     first = F.min(batch_order(date_col, hour_col)).alias("_first")
-    return (df.groupBy(*cols).agg(first)
+    by = cols
+    if together:
+        known = reduce(Column.__and__, [F.col(c).isNotNull() for c in together])
+        df = df.withColumn("_place", F.when(known, F.xxhash64(*together)).otherwise(F.xxhash64(*cols))).repartition("_place")
+        by = ["_place", *cols]
+    return (df.groupBy(*by).agg(first)
             .select(*cols, *batch_from_order(F.col("_first"), date_col, hour_col)))
 
 
 def clean_orders(bronze: DataFrame) -> DataFrame:
     """Silver order lines: typed, de-duplicated across batches, flagged."""
-    deduped = dedup_earliest(type_orders(bronze))
+    deduped = dedup_earliest(type_orders(bronze), together=("InvoiceNo", "InvoiceDate"))
     return deduped.withColumn("is_cancellation", F.col("InvoiceNo").startswith("C"))
 
 

@@ -1,5 +1,7 @@
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from martkit.operators import conform
 from tests.helpers import feed, rows
 
@@ -66,3 +68,16 @@ def test_unseen_lines_both_paths_are_null_safe(spark):
         out = conform.unseen_lines(batch, seen, max_broadcast_keys=bound)
         assert sorted(rows(out.select("InvoiceNo", "StockCode")), key=str) == sorted(
             [("2", "C"), (None, "D")], key=str)
+
+
+def test_lines_of_an_invoice_stay_together_and_unnamed_ones_spread(spark):
+    lines = [(invoice, f"A{i}", "2", "12/1/2025 8:26", None, D, 1) for i in range(180) for invoice in (str(i % 9), None)]
+    typed = conform.type_orders(feed(spark, "order_lines", lines * 2))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = conform.clean_orders(feed(spark, "order_lines", lines * 2)).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(got) == typed.distinct().count() == 360
+    tasks = {invoice: {r.task for r in got if r.InvoiceNo == invoice} for invoice in [None, *map(str, range(9))]}
+    assert len(tasks.pop(None)) > 1 and {len(t) for t in tasks.values()} == {1}
