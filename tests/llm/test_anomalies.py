@@ -56,3 +56,15 @@ def test_without_labels_only_the_fixed_rules_hold(spark):
         known = spark.createDataFrame(labels, "doc_id long, good boolean")
         assert {r.doc_id: r.kept for r in anomalies.judge_texts(df, F.col("text"), "doc_id", known).collect()} == {1: True, 2: False}
         assert anomalies.judge_texts(df.limit(0), F.col("text"), "doc_id", known).collect() == []
+
+
+def test_every_labelled_text_counts(spark, monkeypatch):
+    rng = random.Random(3)
+    df = spark.createDataFrame([(i, prose(rng, 30), "k") for i in range(300)], SCHEMA)
+    labels = spark.createDataFrame([(i, i % 10 > 0) for i in range(300)], "doc_id long, good boolean")
+    seen = []
+    cut, count = anomalies.best_cut, anomalies.Forest.count
+    monkeypatch.setattr(anomalies, "best_cut", lambda s, w: (seen.append(s.good.sum() + s.bad.sum()), cut(s, w))[1])
+    monkeypatch.setattr(anomalies.Forest, "count", lambda f, n: (seen.append(n[0].sum()), count(f, n))[1])
+    anomalies.judge_texts(df, F.col("text"), "doc_id", labels)
+    assert sum(seen) == 300 and min(seen) > 100
