@@ -169,7 +169,8 @@ def unseen_lines(cleaned: DataFrame, seen: DataFrame,
     batch's distinct invoice numbers are counted first (an action on the
     batch alone).  Within the bound they are broadcast, so the history is cut
     down to those invoices by a map-side semi join: it is scanned but never
-    shuffled.  Beyond the bound the plain shuffled anti join is used.
+    shuffled.  Beyond the bound the plain shuffled anti join is used.  Copies
+    share their invoice time, so history outside the batch's times is left out.
     Callers should persist ``cleaned``, which is read twice.
     """
     fields = list(ORDER_LINE_FIELDS)
@@ -177,6 +178,8 @@ def unseen_lines(cleaned: DataFrame, seen: DataFrame,
     if invoices.count() <= max_broadcast_keys:
         seen = seen.join(F.broadcast(invoices), seen["InvoiceNo"].eqNullSafe(F.col("_inv")),
                          "left_semi")
-    history = seen.select(*fields)
+    time = F.col("InvoiceDate")
+    first, last = cleaned.agg(F.min(time), F.max(time)).first()
+    history = seen.where(time.isNull() | time.between(F.lit(first), F.lit(last))).select(*fields)
     cond = [cleaned[c].eqNullSafe(history[c]) for c in fields]
     return cleaned.join(history, cond, "left_anti")

@@ -81,3 +81,13 @@ def test_lines_of_an_invoice_stay_together_and_unnamed_ones_spread(spark):
     assert len(got) == typed.distinct().count() == 360
     tasks = {invoice: {r.task for r in got if r.InvoiceNo == invoice} for invoice in [None, *map(str, range(9))]}
     assert len(tasks.pop(None)) > 1 and {len(t) for t in tasks.values()} == {1}
+
+
+def test_history_outside_the_times_of_a_batch_is_left_out(spark):
+    line = lambda n, at: (n, "A", "1", at, None, D, 1)
+    clean = lambda *lines: conform.clean_orders(feed(spark, "order_lines", list(lines)))
+    seen = clean(line("1", "1/5/2026 8:00"), line("2", None), line("3", "3/3/2020 9:00"))
+    batch = clean(line("1", "1/5/2026 8:00"), line("2", None), line("4", "1/6/2026 9:30"))
+    out = conform.unseen_lines(batch, seen)
+    assert [r.InvoiceNo for r in out.collect()] == ["4"]
+    assert "<= 2026-01-06 09:30:00" in out._jdf.queryExecution().optimizedPlan().toString()
