@@ -110,6 +110,11 @@ def batch_from_order(code, date_col: str = "ingestion_date", hour_col: str = "in
             ((code.bitwiseAND(F.lit(_LOW32 - 1))) - F.lit(_INT_OFFSET)).cast("int").alias(hour_col)]
 
 
+# Rows that one task compares with each other when they stay side by side.  Such rows
+# compress so well that partitions sized by their bytes would not fit in memory.
+ROWS_TOGETHER = 1_000_000
+
+
 def dedup_earliest(df: DataFrame, cols: Iterable[str] = ORDER_LINE_FIELDS,
                    batch: Iterable[str] = BATCH, together: Iterable[str] = ()) -> DataFrame:
     """One row per distinct ``cols`` (nulls equal), carrying the earliest batch.
@@ -118,7 +123,8 @@ def dedup_earliest(df: DataFrame, cols: Iterable[str] = ORDER_LINE_FIELDS,
     as a hash aggregate.  Repeated lines collapse before the shuffle, unless
     ``together`` names some of ``cols``: rows that agree on these then stay side by
     side, here and in later shuffles, which compresses them far better.  Rows
-    where one of them is null are spread by all columns.
+    where one of them is null are spread by all columns.  The rows are counted
+    first, so that there are enough tasks for them.
     """
     cols, together = list(cols), list(together)
     date_col, hour_col = list(batch)
@@ -126,7 +132,9 @@ def dedup_earliest(df: DataFrame, cols: Iterable[str] = ORDER_LINE_FIELDS,
     by = cols
     if together:
         known = reduce(Column.__and__, [F.col(c).isNotNull() for c in together])
-        df = df.withColumn("_place", F.when(known, F.xxhash64(*together)).otherwise(F.xxhash64(*cols))).repartition("_place")
+        tasks = max(df.sparkSession.sparkContext.defaultParallelism, 1 + df.count() // ROWS_TOGETHER)
+        df = (df.withColumn("_place", F.when(known, F.xxhash64(*together)).otherwise(F.xxhash64(*cols)))
+              .repartition(tasks, "_place"))
         by = ["_place", *cols]
     return (df.groupBy(*by).agg(first)
             .select(*cols, *batch_from_order(F.col("_first"), date_col, hour_col)))

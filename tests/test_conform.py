@@ -91,3 +91,12 @@ def test_history_outside_the_times_of_a_batch_is_left_out(spark):
     out = conform.unseen_lines(batch, seen)
     assert [r.InvoiceNo for r in out.collect()] == ["4"]
     assert "<= 2026-01-06 09:30:00" in out._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_repeats_are_removed_by_as_many_tasks_as_the_rows_need(spark, monkeypatch):
+    monkeypatch.setattr(conform, "ROWS_TOGETHER", 10)
+    lines = [(f"{n % 500}", "A", "1", "1/2/2026 3:04", "7", dt.date(2026, 1, 2), n // 500) for n in range(1000)]
+    clean = conform.clean_orders(feed(spark, "order_lines", lines))
+    tasks = clean.select("ingestion_hour", F.spark_partition_id().alias("task")).collect()
+    assert len(tasks) == 500 and {r.ingestion_hour for r in tasks} == {0}
+    assert len({r.task for r in tasks}) > 50
