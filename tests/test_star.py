@@ -2,8 +2,11 @@ import contextlib
 import datetime as dt
 import io
 
-from martkit.operators import star
-from tests.helpers import rows
+from pyspark.sql import functions as F
+
+from martkit.operators import joins, star
+from martkit.plans.retail import RetailMart
+from tests.helpers import feed, rows
 
 D = dt.date(2026, 1, 1)
 T = dt.datetime(2026, 1, 5, 9, 30)
@@ -62,6 +65,20 @@ def test_point_in_time_joins_agree_and_bear_any_date(spark, monkeypatch):
         assert sorted(rows(fact.select("invoice_no", "product_key", "customer_key"))) == sorted(want)
 
 
+def test_point_in_time_fact_of_feeds_counts_hot_keys_before_cleaning(spark, monkeypatch):
+    orders = [(str(i), " kite ", "1", "1/5/2026 9:30", " 70" if i % 3 else None, D, 10) for i in range(6)]
+    mart = RetailMart(feed(spark, "customer_snapshots", [("70", "Peru", D)]),
+                      feed(spark, "product_snapshots", [("KITE", "Red kite", "2.5", D)]), feed(spark, "order_lines", orders))
+    counted = []
+    count = joins.hot_keys
+    for module in (joins, star):
+        monkeypatch.setattr(module, "hot_keys", lambda df, key: counted.append(df) or count(df, key))
+    monkeypatch.setattr(star, "fits_broadcast", lambda df: False)
+    fact = rows(mart.fact_orders_point_in_time.select("invoice_no", "unit_price", F.col("customer_key") == -1))
+    assert sorted(fact) == [(str(i), 2.5, i % 3 == 0) for i in range(6)]
+    assert len(counted) == 2 and all(df is mart.bronze_orders for df in counted)
+
+
 def test_dim_date_attributes(spark):
     silver = spark.createDataFrame([("1", "P", 1, dt.datetime(2026, 3, 1, 23, 59), None, D, 1, False),
                                     ("2", "P", 1, dt.datetime(2026, 3, 1, 0, 0), None, D, 1, False),
