@@ -32,3 +32,17 @@ def test_small_partitions_are_written_by_several_tasks(spark, scratch):
         assert len({os.path.basename(f).split("-")[1] for f in files}) > 1
         assert spark.read.parquet(f"{scratch}/{name}").count() == 5000
     assert spark.conf.get("spark.sql.adaptive.coalescePartitions.minPartitionSize") == least
+
+
+def test_only_large_partitions_are_split_when_written(spark, scratch):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "100k")
+    try:
+        rows = spark.range(0, 200_000, 1, 4).select("id", (F.col("id") % 100).alias("day"))
+        rewrite_partitioned(rows, f"{scratch}/even", ["day"])
+    finally:
+        spark.conf.set(size, before)
+    # Each day has some 20 kB, but the days that share one of the session's 8 groups have more than 100.
+    assert len(glob.glob(f"{scratch}/even/day=*/*.parquet")) < 150
+    assert spark.read.parquet(f"{scratch}/even").count() == 200_000
