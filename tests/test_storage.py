@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from martkit.plans import jobs, refresh, reports
 from martkit.plans.jobs import Warehouse
-from martkit.sources.tables import publish_table, read_published
+from martkit.sources.tables import publish_table, read_build, read_published, write_build
 from tests.helpers import rows, write_feeds
 
 D1, D2 = dt.date(2026, 1, 1), dt.date(2026, 2, 1)
@@ -62,6 +62,14 @@ def test_publish_keeps_readers_on_whole_builds(spark, scratch):
     assert read_published(spark, root, "t").count() == 5
 
 
+def test_a_large_table_is_split_into_parts_without_moving_its_rows(spark, scratch):
+    df = spark.range(0, 100, 1, 4)
+    written = write_build(df, scratch, "t", F.col("id") % 2, rows=100)
+    assert set(written["folders"]) == {"0", "1"}
+    assert all(len(os.listdir(os.path.join(scratch, f))) >= 4 for f in written["folders"].values())  # one from each task
+    assert sorted(r[0] for r in read_build(spark, scratch, written).collect()) == list(range(100))
+
+
 def test_mart_rerun_gives_same_tables(spark, scratch):
     feed_dir = _feeds(spark, os.path.join(scratch, "feeds"))
     wh = Warehouse(spark, os.path.join(scratch, "wh"))
