@@ -46,3 +46,10 @@ def test_only_large_partitions_are_split_when_written(spark, scratch):
     # Each day has some 20 kB, but the days that share one of the session's 8 groups have more than 100.
     assert len(glob.glob(f"{scratch}/even/day=*/*.parquet")) < 150
     assert spark.read.parquet(f"{scratch}/even").count() == 200_000
+
+
+def test_rows_that_are_together_stay_in_their_tasks(spark, scratch):
+    rows = spark.range(0, 8, 1, 4).select("id", (F.col("id") / 4).cast("int").alias("day"))
+    write_partitions(rows, f"{scratch}/days", ["day"], together=True)
+    assert len(glob.glob(f"{scratch}/days/day=*/*.parquet")) == 4
+    assert spark.read.parquet(f"{scratch}/days").count() == 8
